@@ -82,9 +82,10 @@ def lines_with_cost_at_purchase(
     An order without lines yields one all-NULL row; lines of unknown orders
     are dropped.
     """
-    orders = latest_orders(order_header).select("order_id", F.col("order_ts").alias("_order_ts"))
+    orders = latest_orders(order_header).select(F.col("order_id").alias("_order_key"), F.col("order_ts").alias("_order_ts"))
     lines = unique_lines(order_detail).select(*LINE_COLUMNS)
-    rows = orders.join(lines, "order_id", "left").select(
+    # The line's own order_id is kept, so an order without lines shows NULL there.
+    rows = orders.join(lines, orders["_order_key"] == lines["order_id"], "left").select(
         *[F.col(c) for c in LINE_COLUMNS], F.col("_order_ts")
     )
     costed = effective_join(rows, cost_history.select("product_id", "start_ts", "end_ts", "standard_cost"), "product_id", "_order_ts")
