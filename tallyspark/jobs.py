@@ -110,6 +110,10 @@ def offer_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue.offer_performance(t.order_header, t.order_detail, t.special_offer)
 
 
+def approx_order_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.approx_order_value_quantiles(Tables(spark, base_dir).order_header)
+
+
 def sales_growth_mom(spark: SparkSession, base_dir: str) -> DataFrame:
     return growth.sales_growth_mom(Tables(spark, base_dir).order_header)
 
@@ -323,6 +327,11 @@ def approx_distinct_customers_monthly(spark: SparkSession, base_dir: str) -> Dat
     return customers.approx_distinct_customers_monthly(Tables(spark, base_dir).order_header)
 
 
+def approx_product_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return customers.approx_product_reach(t.order_header, t.order_detail)
+
+
 # Receivables and shipping
 
 

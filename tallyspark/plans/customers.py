@@ -18,6 +18,7 @@ from tallyspark.operators.graph import connected_components
 from tallyspark.operators.joins import vendor_contact_pairs
 from tallyspark.operators.periods import month_index
 from tallyspark.operators.ranking import global_positions
+from tallyspark.plans.common import order_lines
 
 INDIVIDUAL = "individual"
 STORE = "store"
@@ -391,3 +392,22 @@ def approx_distinct_customers_monthly(order_header: DataFrame, relative_error: f
         )
         .orderBy("order_month")
     )
+
+
+def approx_product_reach(order_header: DataFrame, order_detail: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Lines (exact) and approximate distinct customers per product and order year.
+
+    Lines of existing orders are joined to their order's customer; the
+    distinct count is a HyperLogLog++ sketch merged map-side, so the hot
+    product's customers never gather in one task.
+    """
+    rows = order_lines(order_header, order_detail, ["order_ts", "customer_id"], ["product_id"])
+    return (
+        rows.groupBy("product_id", year_of("order_ts").alias("order_year"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.approx_count_distinct("customer_id", relative_error).alias("customers"),
+        )
+        .select("product_id", F.col("order_year").cast("int").alias("order_year"), "lines", "customers")
+        .orderBy("product_id", "order_year")
+    )

@@ -436,3 +436,23 @@ def offer_performance(order_header: DataFrame, order_detail: DataFrame, special_
         )
         .orderBy("special_offer_id")
     )
+
+
+def approx_order_value_quantiles(
+    order_header: DataFrame, quantiles: tuple[float, ...] = (0.25, 0.5, 0.75, 0.99), accuracy: int = 10000
+) -> DataFrame:
+    """Approximate quartiles and 99th percentile of order totals per month.
+
+    ``percentile_approx`` keeps a mergeable summary per month and returns
+    actual totals whose rank is within n / ``accuracy`` of the exact rank;
+    the order count is exact.
+    """
+    orders = latest_orders(order_header).where(F.col("total_due").isNotNull())
+    names = [f"p{round(q * 100)}" for q in quantiles]
+    agg = orders.groupBy(month_label("order_ts").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.percentile_approx("total_due", list(quantiles), accuracy).alias("_q"),
+    )
+    return agg.select(
+        "order_month", "orders", *[as_double(F.col("_q")[i]).alias(name) for i, name in enumerate(names)]
+    ).orderBy("order_month")
