@@ -19,8 +19,10 @@ from tallyspark.functions.money import (
     ratio,
     round_whole,
 )
+from tallyspark.functions.sketches import approx_distinct
 
 __all__ = [
+    "approx_distinct",
     "as_double",
     "days_between",
     "line_amount",

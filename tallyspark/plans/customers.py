@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions import as_double, days_between, month_label, percent, quarter_label, round_whole, year_of
+from tallyspark.functions import approx_distinct, as_double, days_between, month_label, percent, quarter_label, round_whole, year_of
 from tallyspark.operators.cleaning import latest_orders, not_cancelled
 from tallyspark.operators.graph import connected_components
 from tallyspark.operators.joins import vendor_contact_pairs
@@ -378,35 +378,38 @@ def salesperson_performance(order_header: DataFrame) -> DataFrame:
     ).orderBy("order_quarter", "sales_rank", "salesperson_id")
 
 
-def approx_distinct_customers_monthly(order_header: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_distinct_customers_monthly(order_header: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct customers and contacts per month over raw rows.
 
-    HyperLogLog++ sketches merge map-side, so a month's distinct count never
-    gathers its ids in one place.
+    Each month keeps a HyperLogLog sketch with 2^``lg_config_k`` buckets
+    (relative standard error about 1.04 / sqrt(2^k), 0.8% at k = 14). Sketches
+    build map-side and merge after the shuffle, so a month's ids never gather
+    in one place; below a few thousand values the sketch still holds the
+    hashed ids themselves and counts them exactly.
     """
     return (
         order_header.groupBy(month_label("order_ts").alias("order_month"))
         .agg(
-            F.approx_count_distinct("customer_id", relative_error).alias("customers"),
-            F.approx_count_distinct("contact_id", relative_error).alias("contacts"),
+            approx_distinct(F.col("customer_id"), lg_config_k).alias("customers"),
+            approx_distinct(F.col("contact_id"), lg_config_k).alias("contacts"),
         )
         .orderBy("order_month")
     )
 
 
-def approx_product_reach(order_header: DataFrame, order_detail: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_product_reach(order_header: DataFrame, order_detail: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Lines (exact) and approximate distinct customers per product and order year.
 
     Lines of existing orders are joined to their order's customer; the
-    distinct count is a HyperLogLog++ sketch merged map-side, so the hot
-    product's customers never gather in one task.
+    distinct count is a HyperLogLog sketch built map-side and merged after
+    the shuffle, so the hot product's customers never gather in one task.
     """
     rows = order_lines(order_header, order_detail, ["order_ts", "customer_id"], ["product_id"])
     return (
         rows.groupBy("product_id", year_of("order_ts").alias("order_year"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.approx_count_distinct("customer_id", relative_error).alias("customers"),
+            approx_distinct(F.col("customer_id"), lg_config_k).alias("customers"),
         )
         .select("product_id", F.col("order_year").cast("int").alias("order_year"), "lines", "customers")
         .orderBy("product_id", "order_year")

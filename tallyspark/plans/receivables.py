@@ -22,8 +22,10 @@ def days_sales_outstanding(
 ) -> DataFrame:
     """Open card receivables of one year's orders over that year's sales, x days.
 
-    One pass with conditional sums; the year is a half-open timestamp range,
-    so the filter reaches the scan.
+    One pass with conditional sums over the latest revisions. The year is a
+    half-open timestamp range applied after the revision reduction: a later
+    revision may move an order in or out of the year, so the range cannot be
+    pushed below it; the scan still reads only the six columns used.
     """
     orders = latest_orders(order_header).where(
         (F.col("order_ts") >= _ts(f"{year}-01-01")) & (F.col("order_ts") < _ts(f"{year + 1}-01-01"))

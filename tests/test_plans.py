@@ -26,9 +26,13 @@ def test_no_python_in_the_plan(spark, data_root, name):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_year_filter_reaches_the_scan(spark, data_root):
+def test_year_filter_stays_above_the_revision_reduction(spark, data_root):
     plan = plan_text(jobs.days_sales_outstanding(spark, f"{data_root}/sf0.001"))
-    assert "PushedFilters: [IsNotNull(order_ts), GreaterThanOrEqual(order_ts" in plan
+    assert "PushedFilters: [IsNotNull(order_ts), GreaterThanOrEqual(order_ts" not in plan
+    assert (
+        "ReadSchema: struct<order_id:bigint,revision_number:int,order_ts:timestamp_ntz,due_ts:timestamp_ntz,"
+        "credit_card_id:bigint,total_due:decimal(19,4),modified_ts:timestamp_ntz>" in plan
+    )
 
 
 def test_scan_reads_only_used_columns(spark, data_root):
