@@ -37,6 +37,17 @@ def order_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
 
 
+def by_bucket(df: DataFrame) -> DataFrame:
+    """Cluster rows by bucket before a bucket-partitioned write.
+
+    Without it every shuffle task writes a file into every bucket folder.
+    The rebalance hint routes each bucket to one writer, and adaptive
+    execution splits a bucket that grows beyond the advisory partition size,
+    so files stay few without one task writing an unbounded bucket.
+    """
+    return df.hint("rebalance", BUCKET)
+
+
 def header_rules() -> list[tuple[str, Column]]:
     """Validation rules of a header row, by name."""
     return [
@@ -66,7 +77,9 @@ def ingest_order_headers(
 
 def write_current_orders(current: DataFrame, orders_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """(Re)create a current-orders table, bucketed by ``order_id``."""
-    current.withColumn(BUCKET, order_bucket(buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(orders_path)
+    by_bucket(current.withColumn(BUCKET, order_bucket(buckets))).write.mode("overwrite").partitionBy(BUCKET).parquet(
+        orders_path
+    )
 
 
 def read_current_orders(spark: SparkSession, orders_path: str) -> DataFrame:
@@ -88,7 +101,8 @@ def upsert_orders(spark: SparkSession, orders_path: str, batch: DataFrame, bucke
     touched = existing.join(incoming.select(BUCKET).distinct(), BUCKET, "left_semi")
     merged = latest_orders(touched.unionByName(incoming))
     (
-        merged.write.mode("overwrite")
+        by_bucket(merged)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(orders_path)
