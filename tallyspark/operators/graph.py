@@ -6,6 +6,13 @@ each token takes the smallest label of its nodes, each node the smallest label
 of its tokens, until nothing changes. Both steps are plain aggregations with
 map-side combining, so a token shared by a third of all nodes is still one
 partial aggregate per task.
+
+From round ``jump_from`` on, each round also jumps every label to its
+label's label. A label is always a node of the same component, so the jump
+keeps the fixpoint (the smallest node id of the component) while a long chain
+halves its remaining length each round instead of shrinking by one link.
+Shallow graphs, the usual case for customer links, converge before the jump
+would pay for its extra join.
 """
 
 from __future__ import annotations
@@ -16,7 +23,9 @@ from pyspark.sql import functions as F
 from tallyspark.operators.lineage import cut_lineage
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, max_iterations: int = 100, jump_from: int = 4
+) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``node`` and ``token``.
@@ -26,7 +35,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     edges = edges.select("node", "token").where(F.col("node").isNotNull() & F.col("token").isNotNull()).distinct()
     edges = cut_lineage(edges)
     labels = cut_lineage(nodes.select("node").distinct().withColumn("component", F.col("node")))
-    for _ in range(max_iterations):
+    for iteration in range(max_iterations):
         token_min = (
             edges.join(labels, "node")
             .groupBy("token")
@@ -37,15 +46,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
             .groupBy("node")
             .agg(F.min("token_component").alias("offered"))
         )
-        updated = (
-            labels.join(offered, "node", "left")
-            .select(
+        stepped = labels.join(offered, "node", "left").select(
+            "node",
+            F.least(F.col("component"), F.coalesce(F.col("offered"), F.col("component"))).alias("component"),
+            (F.col("offered") < F.col("component")).alias("_changed"),
+        )
+        if iteration >= jump_from:
+            stepped = cut_lineage(stepped)
+            label_of_label = stepped.select(F.col("node").alias("_via"), F.col("component").alias("_jumped"))
+            stepped = stepped.join(label_of_label, F.col("component") == F.col("_via"), "left").select(
                 "node",
-                F.least(F.col("component"), F.coalesce(F.col("offered"), F.col("component"))).alias("component"),
-                (F.col("offered") < F.col("component")).alias("_changed"),
+                F.least(F.col("component"), F.coalesce(F.col("_jumped"), F.col("component"))).alias("component"),
+                (F.col("_changed") | F.coalesce(F.col("_jumped") < F.col("component"), F.lit(False))).alias("_changed"),
             )
-        )
-        updated = cut_lineage(updated)
+        updated = cut_lineage(stepped)
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -139,3 +139,18 @@ def test_connected_components_match_union_find(spark):
         spark.createDataFrame(edges, "node long, token string"),
     )
     assert {r.node: r.component for r in got.collect()} == _union_find(nodes, edges)
+
+
+def test_connected_components_long_chain_converges_in_few_rounds(spark):
+    # Two chains with the smallest id at one end: moving labels one link per round
+    # would take hundreds of rounds.
+    forward = [(i, f"f{i}") for i in range(400)] + [(i + 1, f"f{i}") for i in range(399)]
+    backward = [(1000 + i, f"b{i}") for i in range(300)] + [(1000 + i + 1, f"b{i}") for i in range(299)]
+    edges = forward + backward
+    nodes = sorted({n for n, _ in edges})
+    got = connected_components(
+        spark.createDataFrame([(n,) for n in nodes], "node long"),
+        spark.createDataFrame(edges, "node long, token string"),
+        max_iterations=30,
+    )
+    assert {r.node: r.component for r in got.collect()} == _union_find(nodes, edges)
