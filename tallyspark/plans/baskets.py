@@ -9,6 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.operators.lineage import cut_lineage
 from tallyspark.plans.common import order_lines
 
 
@@ -23,10 +24,12 @@ def basket_pair_counts(order_header: DataFrame, order_detail: DataFrame, min_bas
 
     Only products that are themselves in ``min_baskets`` baskets can form such
     a pair, so the others are dropped before pairing; pairs are formed within
-    each order by a self-join on the order key, which the item table is
-    already clustered on, and counted with map-side combining.
+    each order by a self-join on the order key and counted with map-side
+    combining. The item table feeds the basket count, the item counts and both
+    sides of the pairing, so it is checkpointed once instead of re-deriving
+    it from the raw tables for each use.
     """
-    items = basket_items(order_header, order_detail)
+    items = cut_lineage(basket_items(order_header, order_detail))
     n = F.lit(float(items.select("order_id").distinct().count()))
     item_counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_baskets"))
     frequent = item_counts.where(F.col("_baskets") >= min_baskets)
