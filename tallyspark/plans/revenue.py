@@ -292,12 +292,9 @@ def country_growth_yoy(order_header: DataFrame, territory: DataFrame) -> DataFra
         .agg(F.sum("total").alias("total"))
         .withColumn("_mi", month_index("month_start"))
     )
-    prev = monthly.select(
-        F.col("country_code").alias("_pc"), (F.col("_mi") + 12).alias("_pmi"), F.col("total").alias("_prev")
-    ).where(F.col("_prev").isNotNull())
-    joined = monthly.join(
-        prev, F.col("country_code").eqNullSafe(F.col("_pc")) & (F.col("_mi") == F.col("_pmi")), "inner"
-    )
+    # The frame holds exactly the same month a year earlier, or nothing when that month is missing.
+    year_ago = Window.partitionBy("country_code").orderBy("_mi").rangeBetween(-12, -12)
+    joined = monthly.withColumn("_prev", F.max("total").over(year_ago)).where(F.col("_prev").isNotNull())
     return joined.select(
         "country_code",
         month_label(F.col("month_start")).alias("order_month"),
@@ -319,14 +316,9 @@ def category_growth_yoy(
         .groupBy("category_name", "order_year")
         .agg(F.sum("net_revenue").alias("net"))
     )
-    prev = yearly.select(
-        F.col("category_name").alias("_pc"), (F.col("order_year") + 1).alias("_py"), F.col("net").alias("_prev")
-    )
-    joined = yearly.join(
-        prev,
-        F.col("category_name").eqNullSafe(F.col("_pc")) & (F.col("order_year") == F.col("_py")),
-        "left",
-    )
+    # The frame holds exactly the previous calendar year, or nothing when that year is missing.
+    year_before = Window.partitionBy("category_name").orderBy("order_year").rangeBetween(-1, -1)
+    joined = yearly.withColumn("_prev", F.max("net").over(year_before))
     return joined.select(
         "category_name",
         F.col("order_year").cast("int").alias("order_year"),
