@@ -167,17 +167,26 @@ def revenue_rolling_12m(order_header: DataFrame) -> DataFrame:
     """Trailing twelve-month order totals for every month of the span.
 
     Months between the first and last present month are all output; a month
-    without orders has total 0. The spine is built from one aggregate row, so
-    it grows with the time span only, and the window runs over that spine.
+    without orders has total 0. Each present month expands into itself and
+    the empty months up to the next present one, so gaps are filled in the
+    same pass over the monthly totals (one row per month of the span).
     """
     totals = _monthly_totals(order_header)
-    spine = totals.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")).select(
-        F.explode(month_spine(F.col("lo"), F.col("hi"))).alias("month_start")
+    with_next = totals.select(
+        "month_start", "month_total", F.lead("month_start").over(Window.orderBy("month_start")).alias("_next")
     )
-    present = totals.withColumn("_present", F.lit(True))
-    filled = spine.join(present, "month_start", "left").withColumn(
+    expanded = with_next.select(
+        "month_start",
         "month_total",
-        F.when(F.col("_present").isNull(), F.lit(0).cast("decimal(29,4)")).otherwise(F.col("month_total")),
+        F.explode(
+            month_spine(F.col("month_start"), F.coalesce(F.add_months("_next", -1), F.col("month_start")))
+        ).alias("_month"),
+    )
+    filled = expanded.select(
+        F.col("_month").alias("month_start"),
+        F.when(F.col("_month") == F.col("month_start"), F.col("month_total"))
+        .otherwise(F.lit(0).cast("decimal(29,4)"))
+        .alias("month_total"),
     )
     w = Window.orderBy("month_start")
     trailing = w.rowsBetween(-11, 0)
