@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions import as_double, days_between, percent, ratio, year_of
 from tallyspark.operators.cleaning import latest_orders, not_cancelled
+from tallyspark.operators.lineage import cut_lineage
 
 
 def _ts(value: str) -> F.Column:
@@ -63,19 +64,28 @@ def dso_by_month(order_header: DataFrame, window_days: int = 90) -> DataFrame:
     both before E, two running sums. Every window runs over one row per day or
     month of the span, never over orders.
     """
-    orders = not_cancelled(latest_orders(order_header)).select("order_ts", "due_ts", "total_due")
-    month = F.trunc(F.to_date("order_ts"), "month")
-    day = F.to_date("order_ts")
+    orders = not_cancelled(latest_orders(order_header))
+    # One pass over the orders: sums per order day and month both order and
+    # due time are behind. Every series below derives from this small table
+    # (days x months of the span), checkpointed so the orders are read and
+    # shuffled once.
+    settled_month = F.trunc(F.to_date(F.greatest("order_ts", "due_ts")), "month")
+    per_day = cut_lineage(
+        orders.groupBy(F.to_date("order_ts").alias("day"), settled_month.alias("settled_month")).agg(
+            F.sum("total_due").alias("_amt"), F.count("total_due").alias("_n")
+        )
+    )
+    month = F.trunc(F.col("day"), "month")
     # Month ends of present months join the daily series with nothing sold,
     # so every month has a row to read its trailing window from.
-    month_ends = orders.select(F.date_sub(F.add_months(month, 1), 1).alias("day")).distinct().select(
-        "day", F.lit(None).cast("decimal(19,4)").alias("total_due")
+    month_ends = per_day.select(F.date_sub(F.add_months(month, 1), 1).alias("day")).distinct().select(
+        "day", F.lit(None).cast(per_day.schema["_amt"].dataType).alias("_amt"), F.lit(0).cast("bigint").alias("_n")
     )
     daily = (
-        orders.select(day.alias("day"), "total_due")
+        per_day.select("day", "_amt", "_n")
         .unionByName(month_ends)
         .groupBy("day")
-        .agg(F.sum("total_due").alias("_amt"), F.count("total_due").alias("_n"))
+        .agg(F.sum("_amt").alias("_amt"), F.sum("_n").alias("_n"))
     )
     day_num = F.datediff(F.col("day"), F.lit("1970-01-01").cast("date"))
     trailing = Window.orderBy(day_num).rangeBetween(-(window_days - 1), 0)
@@ -85,12 +95,11 @@ def dso_by_month(order_header: DataFrame, window_days: int = 90) -> DataFrame:
         F.sum("_n").over(trailing).alias("_sales_n"),
     )
 
-    placed = orders.groupBy(month.alias("month_start")).agg(
-        F.sum("total_due").alias("_placed"), F.count("total_due").alias("_placed_n")
+    placed = per_day.groupBy(month.alias("month_start")).agg(
+        F.sum("_amt").alias("_placed"), F.sum("_n").alias("_placed_n")
     )
-    settled_month = F.trunc(F.to_date(F.greatest("order_ts", "due_ts")), "month")
-    settled = orders.groupBy(settled_month.alias("month_start")).agg(
-        F.sum("total_due").alias("_settled"), F.count("total_due").alias("_settled_n")
+    settled = per_day.groupBy(F.col("settled_month").alias("month_start")).agg(
+        F.sum("_amt").alias("_settled"), F.sum("_n").alias("_settled_n")
     )
     months = placed.join(settled, "month_start", "full")
     upto = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
