@@ -40,22 +40,30 @@ def order_line_reconciliation(order_header: DataFrame, order_detail: DataFrame,
 
 
 def orphan_line_audit(order_header: DataFrame, order_detail: DataFrame, product: DataFrame) -> DataFrame:
-    """Lines pointing to missing orders or products, and orders without lines."""
-    lines = unique_lines(order_detail, by_order=False).select("detail_id", "order_id", "product_id")
-    order_ids = order_header.select("order_id").distinct()
-    missing_order = lines.join(order_ids, "order_id", "left_anti").select(
-        F.lit("missing_order").alias("issue"), "detail_id", "order_id", "product_id"
-    )
-    missing_product = lines.join(product.select("product_id"), "product_id", "left_anti").select(
-        F.lit("missing_product").alias("issue"), "detail_id", "order_id", "product_id"
+    """Lines pointing to missing orders or products, and orders without lines.
+
+    One full outer join of the lines with the order ids, and one left join
+    with the product keys, find all three issues in a single pass; a line
+    missing both its order and its product is listed under each issue.
+    """
+    lines = (
+        unique_lines(order_detail, by_order=False)
+        .select("detail_id", "order_id", "product_id")
+        .withColumn("_line", F.lit(True))
     )
-    without_lines = order_ids.join(lines.select("order_id"), "order_id", "left_anti").select(
-        F.lit("order_without_lines").alias("issue"),
-        F.lit(None).cast("bigint").alias("detail_id"),
-        "order_id",
-        F.lit(None).cast("bigint").alias("product_id"),
+    order_ids = order_header.select("order_id").distinct().withColumn("_order", F.lit(True))
+    products = product.select("product_id").distinct().withColumn("_product", F.lit(True))
+    joined = lines.join(order_ids, "order_id", "full").join(products, "product_id", "left")
+    has_line = F.col("_line").isNotNull()
+    issues = F.filter(
+        F.array(
+            F.when(has_line & F.col("_order").isNull(), F.lit("missing_order")),
+            F.when(has_line & F.col("_product").isNull(), F.lit("missing_product")),
+            F.when(~has_line, F.lit("order_without_lines")),
+        ),
+        lambda issue: issue.isNotNull(),
     )
-    return missing_order.unionByName(missing_product).unionByName(without_lines)
+    return joined.select(F.explode(issues).alias("issue"), "detail_id", "order_id", "product_id")
 
 
 def header_validation_report(order_header: DataFrame, territory: DataFrame) -> DataFrame:
