@@ -16,6 +16,7 @@ from tallyspark.functions import approx_distinct, as_double, days_between, month
 from tallyspark.operators.cleaning import latest_orders, not_cancelled
 from tallyspark.operators.graph import connected_components
 from tallyspark.operators.joins import vendor_contact_pairs
+from tallyspark.operators.lineage import cut_lineage
 from tallyspark.operators.periods import month_index
 from tallyspark.operators.ranking import global_positions
 from tallyspark.plans.common import order_lines
@@ -224,15 +225,21 @@ def customer_rfm_segments(order_header: DataFrame, reference_date: str = "2025-0
     sort, never from a single-partition window.
     """
     orders = not_cancelled(latest_orders(order_header)).where(F.col("total_due").isNotNull())
-    base = orders.groupBy("customer_id").agg(
-        F.max("order_ts").alias("_last"),
-        F.count(F.lit(1)).alias("frequency"),
-        F.sum("total_due").alias("_monetary"),
-    ).select(
-        "customer_id",
-        days_between(F.lit(reference_date).cast("timestamp_ntz"), F.col("_last")).cast("int").alias("recency_days"),
-        "frequency",
-        "_monetary",
+    # One row per customer, feeding three rankings and the final join: checkpointed
+    # so the orders are read and reduced once.
+    base = cut_lineage(
+        orders.groupBy("customer_id")
+        .agg(
+            F.max("order_ts").alias("_last"),
+            F.count(F.lit(1)).alias("frequency"),
+            F.sum("total_due").alias("_monetary"),
+        )
+        .select(
+            "customer_id",
+            days_between(F.lit(reference_date).cast("timestamp_ntz"), F.col("_last")).cast("int").alias("recency_days"),
+            "frequency",
+            "_monetary",
+        )
     )
 
     def score(order: list[Column], name: str) -> DataFrame:
