@@ -66,7 +66,8 @@ def frequent_product_sets(
     exact basket count, ceil(min_support x N), so float rounding of the
     fraction cannot move the boundary.
     """
-    baskets = (
+    # Counted and then mined: checkpointed so the raw tables are reduced once.
+    baskets = cut_lineage(
         basket_items(order_header, order_detail)
         .groupBy("order_id")
         .agg(F.collect_set("product_id").alias("items"))
