@@ -1,7 +1,7 @@
 """Customer roles, coverage audits and customer analytics.
 
-The coverage analyses reproduce the original joins to role tables that are
-not unique per key, so sales repeat once per matching row (a store with three
+The coverage analyses join to role tables that are not unique per key and
+keep that multiplicity, so sales repeat once per matching row (a store with three
 contacts counts each order three times). Instead of fanning every order out,
 orders are summed per key first and the sums are multiplied by the number of
 matching role rows, which is exact for decimal sums.

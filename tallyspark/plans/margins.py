@@ -1,4 +1,4 @@
-"""Gross margins at current product cost, as the original workbook computes them."""
+"""Gross margins at current product cost, from order totals and line costs."""
 
 from __future__ import annotations
 
@@ -17,9 +17,9 @@ def category_margin_header_based(
 
     For every joined line, profit = order total - round(quantity x current
     standard cost); the margin is sum(profit) / sum(order total) over the
-    group. Repeating the header total per line inflates margins; this is the
-    original analysis kept as written, and ``category_margin`` is the sound
-    measure. Rounding is per line, so the lines meet the (small) product
+    group. Repeating the header total per line inflates margins; the measure
+    is kept for reports that already use it, and ``category_margin`` is the
+    sound measure. Rounding is per line, so the lines meet the (small) product
     table one by one.
     """
     rows = order_lines(

@@ -66,8 +66,8 @@ def inventory_extract(stock_level: DataFrame) -> DataFrame:
 def stock_above_safety_level(product: DataFrame, stock_level: DataFrame) -> DataFrame:
     """Stock records whose quantity exceeds the product's safety stock level.
 
-    This is the predicate of the original analysis, whose comment spoke of
-    stock *below* the level; ``low_stock_share`` answers that question.
+    Stock *below* the level is a different question, answered by
+    ``low_stock_share``.
     """
     return (
         stock_level.select("product_id", "quantity")

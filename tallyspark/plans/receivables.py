@@ -1,7 +1,6 @@
 """Receivables, days sales outstanding, freight, tax and shipping.
 
-No payment data exists, so an order counts as unpaid until its due date, as
-in the original analysis.
+No payment data exists, so an order counts as unpaid until its due date.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Revenue by period, category, channel and country.
 
-Two revenue definitions coexist, as in the original workbook: order totals
+Two revenue definitions coexist: order totals
 (``total_due`` of the latest revision) and line revenue (quantity x unit
 price, optionally net of the line discount). Each analysis states which one it
 uses. Sums run on exact decimals; outputs are doubles.
