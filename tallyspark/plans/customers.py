@@ -280,9 +280,10 @@ def customer_cohort_retention(order_header: DataFrame) -> DataFrame:
     counts = with_cohort.groupBy("_cohort", (month_index("month_start") - month_index("_cohort")).alias("months_since")).agg(
         F.count(F.lit(1)).alias("active_customers")
     )
-    size = counts.where(F.col("months_since") == 0).select("_cohort", F.col("active_customers").alias("cohort_size"))
+    # Every cohort has its month-0 row, so its size is read within the cohort's few rows.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("_cohort"))
     return (
-        counts.join(size, "_cohort")
+        counts.withColumn("cohort_size", size)
         .select(
             month_label(F.col("_cohort")).alias("cohort_month"),
             F.col("months_since").cast("int").alias("months_since"),
