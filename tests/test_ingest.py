@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 from pyspark.sql import functions as F
 
 from tallyspark import jobs
+from tallyspark.operators.cleaning import latest_orders
+from tallyspark.plans.ingest import upsert_orders, write_current_orders
 
 
 def test_header_ingest_is_idempotent_and_quarantines(spark, data_root, scratch_dir):
@@ -50,3 +55,15 @@ def test_dashboard_refresh_overwrites(spark, data_root, scratch_dir):
     assert first["orders_with_customer_type"] == jobs.orders_with_customer_type(spark, base).count()
     assert first["lines_with_cost_at_purchase"] == jobs.lines_with_cost_at_purchase(spark, base).count()
     assert first["product_offers"] == jobs.product_offers(spark, base).count()
+
+
+def test_current_orders_and_merges_write_one_file_per_bucket(spark, data_root, scratch_dir):
+    rows = spark.read.parquet(f"{data_root}/sf0.01/order_header.parquet")
+    path = os.path.join(scratch_dir, "orders")
+    arrived_before_2025 = F.col("modified_ts") < F.lit("2025-01-01").cast("timestamp_ntz")
+    write_current_orders(latest_orders(rows.where(arrived_before_2025)), path, buckets=4)
+    upsert_orders(spark, path, rows.where(~arrived_before_2025), buckets=4)
+
+    files_per_bucket = [len(glob.glob(os.path.join(d, "*.parquet"))) for d in glob.glob(os.path.join(path, "order_bucket=*"))]
+    assert len(files_per_bucket) == 4
+    assert max(files_per_bucket) == 1
