@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(
     app_name: str = "tallyspark",
@@ -16,7 +18,10 @@ def build_session(
     UTC session time keeps period labels of zone-free timestamps stable;
     adaptive execution coalesces small shuffle partitions, splits skewed join
     partitions (one product holds a tenth of all lines) and turns joins into
-    broadcasts when a side proves small at run time.
+    broadcasts when a side proves small at run time. Streaming state (the
+    order ids a deduplicating stream remembers for the watermark delay, the
+    open windows) lives in RocksDB, off the executor heap and spilled to local
+    disk, so it can outgrow executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +32,7 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
