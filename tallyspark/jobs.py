@@ -59,6 +59,11 @@ def line_revenue_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue.line_revenue_monthly(t.order_header, t.order_detail)
 
 
+def price_realization_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return revenue.price_realization_monthly(t.order_header, t.order_detail, t.product, t.product_subcategory)
+
+
 def average_order_value_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue.average_order_value_monthly(Tables(spark, base_dir).order_header)
 

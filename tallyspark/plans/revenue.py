@@ -232,6 +232,52 @@ def _net_lines_by_product(
     )
 
 
+def price_realization_monthly(
+    order_header: DataFrame, order_detail: DataFrame, product: DataFrame, product_subcategory: DataFrame
+) -> DataFrame:
+    """How much of list-price value reaches net revenue, per category and month.
+
+    Over priced lines of products with a positive current list price:
+    ``list_value`` = units x list price, ``gross_revenue`` = units x the unit
+    price charged, ``net_revenue`` after the line discount, and
+    ``realization_pct`` = 100 x net / list. The gap splits into price cuts
+    (list to gross) and discounts (gross to net). Lines are summed to product
+    and month before the product table joins, so the hot product meets it once
+    per month.
+    """
+    rows = order_lines(
+        order_header,
+        order_detail,
+        ["order_ts"],
+        ["product_id", "order_qty", "unit_price", "unit_price_discount"],
+        priced_only=True,
+    )
+    per_product = rows.groupBy(month_label("order_ts").alias("order_month"), "product_id").agg(
+        F.sum("order_qty").cast("bigint").alias("units"),
+        F.sum(line_amount()).alias("_gross"),
+        F.sum(net_amount()).alias("_net"),
+    )
+    listed = product.where(F.col("list_price") > 0).select("product_id", "list_price")
+    priced = per_product.join(listed, "product_id").withColumn(
+        "_list", F.col("units").cast("decimal(20,0)") * F.col("list_price")
+    )
+    agg = with_category(priced, product, product_subcategory).groupBy("category_name", "order_month").agg(
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("_list").alias("_list"),
+        F.sum("_gross").alias("_gross"),
+        F.sum("_net").alias("_net"),
+    )
+    return agg.select(
+        "category_name",
+        "order_month",
+        "units",
+        as_double("_list").alias("list_value"),
+        as_double("_gross").alias("gross_revenue"),
+        as_double("_net").alias("net_revenue"),
+        percent("_net", "_list").alias("realization_pct"),
+    ).orderBy("category_name", "order_month")
+
+
 def revenue_rollup_cube(
     order_header: DataFrame,
     order_detail: DataFrame,
