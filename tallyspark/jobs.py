@@ -149,6 +149,11 @@ def category_margin(spark: SparkSession, base_dir: str) -> DataFrame:
     return costs.category_margin(t.order_header, t.order_detail, t.cost_history, t.product, t.product_subcategory)
 
 
+def country_margin_yearly(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return costs.country_margin_yearly(t.order_header, t.order_detail, t.cost_history, t.territory)
+
+
 def gmroi(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return costs.gmroi(t.order_header, t.order_detail, t.cost_history, t.product, t.product_subcategory, t.stock_level)

@@ -143,6 +143,53 @@ def category_margin(
     ).orderBy("order_month", "category_name")
 
 
+def country_margin_yearly(
+    order_header: DataFrame, order_detail: DataFrame, cost_history: DataFrame, territory: DataFrame
+) -> DataFrame:
+    """Revenue, cost of sales and gross margin per country of the order's
+    territory and order year, at the cost in force when each order was placed.
+
+    Over costed, priced lines; territories of one country merge, and orders
+    without a known territory form the NULL country. Lines are summed per
+    (order time, territory, product) before the interval join, so the cost
+    history meets one row per product and instant rather than one per line.
+    """
+    rows = order_lines(
+        order_header,
+        order_detail,
+        ["order_ts", "territory_id"],
+        ["product_id", "order_qty", "unit_price"],
+        priced_only=True,
+    )
+    per_time = rows.groupBy("order_ts", "territory_id", "product_id").agg(
+        F.sum("order_qty").alias("qty"), F.sum(line_amount()).alias("revenue")
+    )
+    costed = effective_join(
+        per_time, cost_history.select("product_id", "start_ts", "end_ts", "standard_cost"), "product_id", "order_ts", how="inner"
+    ).select(
+        F.year("_f.order_ts").alias("order_year"),
+        F.col("_f.territory_id").alias("territory_id"),
+        F.col("_f.revenue").alias("revenue"),
+        (F.col("_f.qty").cast("decimal(20,0)") * F.col("_h.standard_cost")).alias("cogs"),
+    )
+    per_territory = costed.groupBy("order_year", "territory_id").agg(
+        F.sum("revenue").alias("_rev"), F.sum("cogs").alias("_cogs")
+    )
+    per_country = (
+        per_territory.join(territory.select("territory_id", "country_code"), "territory_id", "left")
+        .groupBy("country_code", "order_year")
+        .agg(F.sum("_rev").alias("_rev"), F.sum("_cogs").alias("_cogs"))
+    )
+    return per_country.select(
+        "country_code",
+        F.col("order_year").cast("int").alias("order_year"),
+        as_double("_rev").alias("revenue"),
+        as_double("_cogs").alias("cogs"),
+        as_double(F.col("_rev") - F.col("_cogs")).alias("gross_profit"),
+        ratio(F.col("_rev") - F.col("_cogs"), F.col("_rev")).alias("gross_profit_margin"),
+    ).orderBy("country_code", "order_year")
+
+
 def _stock_cost_by_category(stock_level: DataFrame, product: DataFrame, product_subcategory: DataFrame) -> DataFrame:
     per_product = stock_level.groupBy("product_id").agg(F.sum("quantity").alias("_qty"))
     priced = per_product.join(product.select("product_id", "standard_cost"), "product_id", "left").join(
