@@ -1,16 +1,28 @@
 """The corpus operators applied to the tables of a folder.
 
 Each function takes a session and the folder that holds ``documents.parquet``
-and ``pages.parquet``, and returns one row per row of its table.
+and ``pages.parquet``, and returns one row per row of its table. Tokenizer files
+are read from ``tokenizer_dir``, by default the folder that the environment
+variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import fingerprints, licenses, mixing, secrets
+from tallyspark.llm import bytebpe, fingerprints, htmltext, licenses, mixing, quality, secrets, simhash, tokencount
 from tallyspark.llm.common import read_corpus
+from tallyspark.operators.lineage import checkpoint_dir
+
+CONTEXT_TOKENS = 512
+
+
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def linked_credentials(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,3 +81,40 @@ def weighted_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
         fingerprints.likeness(F.col("signature"), F.col("edited_signature")).alias("near_edited"),
         fingerprints.likeness(F.col("signature"), F.col("next_signature")).alias("near_next"),
     )
+
+
+def token_counts(spark: SparkSession, base_dir: str, cache_path: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Size of each document in bytes and tokens, and whether it exceeds a context.
+
+    Counts are stored in ``cache_path``; without one the run keeps a cache of its own.
+    """
+    cache_path = cache_path or f"{checkpoint_dir(spark)}/token-counts-{uuid.uuid4().hex}"
+    counted = tokencount.count_tokens(
+        read_corpus(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir), cache_path, keep=["doc_id"]
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of each document."""
+    grouped = simhash.near_duplicates(read_corpus(spark, base_dir, "documents"), shingle=3, max_bits=3)
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def byte_bpe_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of each document, with digests of its ids and of the text decoded from them."""
+    docs = read_corpus(spark, base_dir, "documents").select("doc_id", "text")
+    return bytebpe.round_trip_digests(docs, tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)).select("doc_id", "encoded.*")
+
+
+def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text statistics of each document and whether the quality rules keep it."""
+    judged = quality.quality_verdicts(read_corpus(spark, base_dir, "documents"))
+    counts = [F.col("counts")[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    extracted = htmltext.extract_main_text(read_corpus(spark, base_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
