@@ -7,12 +7,9 @@ of its tokens, until nothing changes. Both steps are plain aggregations with
 map-side combining, so a token shared by a third of all nodes is still one
 partial aggregate per task.
 
-From round ``jump_from`` on, each round also jumps every label to its
-label's label. A label is always a node of the same component, so the jump
-keeps the fixpoint (the smallest node id of the component) while a long chain
-halves its remaining length each round instead of shrinking by one link.
-Shallow graphs, the usual case for customer links, converge before the jump
-would pay for its extra join.
+Each round also replaces every label by its label's label if that is smaller. A
+label is always a node of the same component, so the result stays the smallest
+node id of the component, while the distance a label travels doubles each round.
 """
 
 from __future__ import annotations
@@ -23,45 +20,27 @@ from pyspark.sql import functions as F
 from tallyspark.operators.lineage import cut_lineage
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_iterations: int = 100, jump_from: int = 4
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``node`` and ``token``.
-    Returns ``node, component``. Every iteration is checkpointed, and one
-    scalar count per iteration decides convergence.
+    Returns ``node, component``. Labels only ever decrease, so the rounds end by
+    themselves. Every round is checkpointed, and one scalar decides whether
+    another one is needed.
     """
     edges = edges.select("node", "token").where(F.col("node").isNotNull() & F.col("token").isNotNull()).distinct()
     edges = cut_lineage(edges)
     labels = cut_lineage(nodes.select("node").distinct().withColumn("component", F.col("node")))
-    for iteration in range(max_iterations):
-        token_min = (
-            edges.join(labels, "node")
-            .groupBy("token")
-            .agg(F.min("component").alias("token_component"))
+    while True:
+        token_min = edges.join(labels, "node").groupBy("token").agg(F.min("component").alias("token_component"))
+        offered = edges.join(token_min, "token").groupBy("node").agg(F.min("token_component").alias("offered"))
+        further = labels.select(F.col("node").alias("component"), F.col("component").alias("further"))
+        smallest = F.least("component", "offered", "further")  # skips nulls
+        updated = cut_lineage(
+            labels.join(offered, "node", "left")
+            .join(further, "component", "left")
+            .select("node", smallest.alias("component"), (smallest < F.col("component")).alias("_changed"))
         )
-        offered = (
-            edges.join(token_min, "token")
-            .groupBy("node")
-            .agg(F.min("token_component").alias("offered"))
-        )
-        stepped = labels.join(offered, "node", "left").select(
-            "node",
-            F.least(F.col("component"), F.coalesce(F.col("offered"), F.col("component"))).alias("component"),
-            (F.col("offered") < F.col("component")).alias("_changed"),
-        )
-        if iteration >= jump_from:
-            stepped = cut_lineage(stepped)
-            label_of_label = stepped.select(F.col("node").alias("_via"), F.col("component").alias("_jumped"))
-            stepped = stepped.join(label_of_label, F.col("component") == F.col("_via"), "left").select(
-                "node",
-                F.least(F.col("component"), F.coalesce(F.col("_jumped"), F.col("component"))).alias("component"),
-                (F.col("_changed") | F.coalesce(F.col("_jumped") < F.col("component"), F.lit(False))).alias("_changed"),
-            )
-        updated = cut_lineage(stepped)
-        changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
-        if changed == 0:
+        if updated.where("_changed").isEmpty():
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_iterations} iterations")
