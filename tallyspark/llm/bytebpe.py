@@ -20,14 +20,14 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tallyspark.llm.common import whole_text
+from tallyspark.llm.common import ROWS_AT_ONCE, send_small_batches, text_function, whole_text
 
-CHARS_AT_ONCE = 1 << 20
-CACHED_SLICES = 400_000
+CHARS_AT_ONCE = 1 << 18
+CACHED_SLICES = 80_000
 
 # Character classes.
 LETTER, NUMBER, OTHER, SPACE = range(4)
@@ -228,15 +228,29 @@ def read_ranks(path: str) -> bytes:
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text", out: str = "token_ids") -> DataFrame:
-    """Add the token ids of each text; a missing text has none."""
+    """Add the token ids of each text; a missing text has none.
+
+    The ids of a few hundred rows at a time leave the worker, so its memory
+    doesn't depend on how many rows Spark sends it together. A column that is
+    already named ``out`` is replaced.
+    """
     ranks = read_ranks(ranks_path)
+    send_small_batches()
+    docs = docs.drop(out)
+    place = docs.columns.index(text)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(list(encoder(ranks).encode_batch(texts.tolist())), dtype=object)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = encoder(ranks)
+        for batch in batches:
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(first, ROWS_AT_ONCE)
+                texts = [t or "" for t in part.column(place).to_pylist()]
+                ids = [np.array(i, dtype=np.int32) for i in coder.encode_batch(texts)]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*part.schema.names, out])
 
-    return docs.withColumn(out, encode(whole_text(text)))
+    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField(out, T.ArrayType(T.IntegerType()))]))
 
 
 def round_trip_digests(docs: DataFrame, ranks_path: str, text: str = "text", out: str = "encoded") -> DataFrame:
@@ -248,18 +262,18 @@ def round_trip_digests(docs: DataFrame, ranks_path: str, text: str = "text", out
     """
     ranks = read_ranks(ranks_path)
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        coder = encoder(ranks)
-        for texts in batches:
-            rows = [
-                (
-                    len(ids),
-                    hashlib.sha256(" ".join(map(coder.decimal.__getitem__, ids)).encode()).hexdigest(),
-                    hashlib.sha256(coder.decode(ids)).hexdigest(),
-                )
-                for ids in coder.encode_batch(texts.tolist())
-            ]
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+    fields = [("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]
 
+    def make():
+        coder = encoder(ranks)
+        return lambda texts: [
+            (
+                len(ids),
+                hashlib.sha256(" ".join(map(coder.decimal.__getitem__, ids)).encode()).hexdigest(),
+                hashlib.sha256(coder.decode(ids)).hexdigest(),
+            )
+            for ids in coder.encode_batch(texts)
+        ]
+
+    digest = text_function("n_tokens long, ids_sha256 string, decoded_sha256 string", pa.struct(fields), make)
     return docs.withColumn(out, digest(whole_text(text)))

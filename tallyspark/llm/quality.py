@@ -15,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import join_per_group, whole_text
+from tallyspark.llm.common import join_per_group, text_function, whole_text
 from tallyspark.operators.lineage import cut_lineage
 
 LEAST_WORDS = 10
@@ -66,11 +67,8 @@ def text_counts(text: str) -> tuple[int, int, int, int, int, int]:
 
 
 def with_counts(docs: DataFrame, text: str = "text", out: str = "counts") -> DataFrame:
-    @F.pandas_udf(COUNTS)
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame([text_counts(t) for t in texts], columns=[c.split()[0] for c in COUNTS.split(", ")])
-
+    fields = pa.struct([(c.split()[0], pa.int64()) for c in COUNTS.split(", ")])
+    count = text_function(COUNTS, fields, lambda: lambda texts: [text_counts(t) for t in texts])
     return docs.withColumn(out, count(whole_text(text)))
 
 

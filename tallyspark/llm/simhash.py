@@ -16,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import join_per_group, whole_text
+from tallyspark.llm.common import join_per_group, text_function, whole_text
 from tallyspark.operators.graph import connected_components
 from tallyspark.operators.lineage import cut_lineage
 
@@ -188,8 +189,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, key: s
     group, for each row of ``docs``. Missing and empty texts have fingerprint 0.
     A group whose keys are all null has a null id.
     """
-    simhash = F.pandas_udf(
-        lambda texts: pd.Series([fingerprint(t, shingle) for t in texts], dtype="uint64").astype("int64"), "long"
+    simhash = text_function(
+        "long", pa.int64(), lambda: lambda texts: np.array([fingerprint(t, shingle) for t in texts], dtype=np.uint64).view(np.int64)
     )
     body = whole_text(text)
     marked = cut_lineage(docs.select(F.col(key), simhash(body).alias("mark"), F.xxhash64(F.col(key), body).alias("row_hash")))

@@ -11,16 +11,14 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
-from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import whole_text
+from tallyspark.llm.common import text_function, whole_text
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
-CHARS_AT_ONCE = 1 << 20
 
 
 def read_tokenizer(path: str) -> bytes:
@@ -45,27 +43,6 @@ def _counter(kind: str, content: bytes):
     return lambda texts: [len(ids) for ids in pieces.encode(texts, num_threads=1)]
 
 
-def _count_udf(path: str, content: bytes):
-    kind = os.path.splitext(path)[1]
-
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counts = _counter(kind, content)
-        for batch in batches:
-            done: list[int] = []
-            group: list[str] = []
-            size = 0
-            for text in batch:
-                group.append(text)
-                size += len(text)
-                if size > CHARS_AT_ONCE:
-                    done += counts(group)
-                    group, size = [], 0
-            yield pd.Series(done + (counts(group) if group else []), dtype="int64")
-
-    return count
-
-
 def content_digest(text: Column) -> Column:
     """Digest of the text as the tokenizer gets it: a missing text is an empty one."""
     return F.unhex(F.sha2(whole_text(text), 256))
@@ -96,8 +73,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, keep: li
     stored = _stored(spark, cache_path, version)
     if stored is not None:
         misses = misses.join(stored, "digest", "left_anti")
+    kind = os.path.splitext(tokenizer_path)[1]
+    count = text_function("long", pa.int64(), lambda: _counter(kind, content))
     counted = misses.dropDuplicates(["digest"]).select(
-        F.lit(version).alias("tokenizer"), "digest", _count_udf(tokenizer_path, content)("text").alias("n_tokens")
+        F.lit(version).alias("tokenizer"), "digest", count("text").alias("n_tokens")
     )
     counted.write.mode("append").parquet(cache_path)
     counts = _stored(spark, cache_path, version).groupBy(F.col("digest").alias("_digest")).agg(F.max("n_tokens").alias("_n_tokens"))
