@@ -30,7 +30,7 @@ BLOCKS = set(
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Start tags that end an open element of the same kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-UNSEEN = set("head script style noscript template iframe object svg canvas audio video".split())
+UNSEEN = set("head title script style noscript template iframe object svg canvas audio video".split())
 ASIDE = set("nav footer aside form button select textarea dialog menu".split())
 # Words in class, id or role that mark an element as something beside the article.
 ASIDE_WORDS = set(
@@ -188,7 +188,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The nearest page is the predecessor or successor by host and path that has
     the longer start of the path in common, the predecessor on a tie. A page
-    without html has an empty text, a page alone on its host (or without a url)
+    without html has an empty text and is no neighbour, a page alone on its host (or without a url)
     is judged by its markup alone, and repeated rows stay separate.
     """
 
@@ -212,7 +212,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             for roles, lines, marks, own, b_path, b_marks, a_path, a_marks in zip(
                 page["roles"], page["texts"], page["marks"], path, before["path"], before["marks"], after["path"], after["marks"], strict=True
             ):
-                near = [(_common_start(own, p), m) for p, m in ((b_path, b_marks), (a_path, a_marks)) if p is not None and m is not None]
+                near = [(_common_start(own, p), m) for p, m in ((b_path, b_marks), (a_path, a_marks)) if p is not None and m is not None and len(m)]
                 nearest = [list(max(near, key=lambda x: x[0])[1])] if near else []
                 texts.append(main_text((list(roles), list(lines), list(marks)), nearest))
             yield pd.Series(texts, dtype=object)

@@ -108,5 +108,5 @@ def record_bytes(headers: list[tuple[str, str]], block: str) -> bytes:
 def write_archives(records: DataFrame, folder: str) -> None:
     """Write records as archive text, one file per partition, through Spark's text writer."""
     head = F.array_join(F.transform("headers", lambda h: F.concat(h["name"], F.lit(": "), h["value"], F.lit("\r\n"))), "")
-    whole = F.concat(F.lit("WARC/1.1\r\n"), head, F.lit("\r\n"), F.col("block"), F.lit("\r\n\r\n"))
-    records.select(whole.alias("value")).write.option("lineSep", "").text(folder)
+    whole = F.concat(F.lit("WARC/1.1\r\n"), head, F.lit("\r\n"), F.col("block"), F.lit("\r\n"))
+    records.select(whole.alias("value")).write.option("lineSep", "\r\n").text(folder)
