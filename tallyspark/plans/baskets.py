@@ -22,23 +22,24 @@ def basket_pair_counts(order_header: DataFrame, order_detail: DataFrame, min_bas
     """Product pairs bought together in at least ``min_baskets`` baskets, with
     support, confidence and lift.
 
-    Only products that are themselves in ``min_baskets`` baskets can form such
-    a pair, so the others are dropped before pairing; pairs are formed within
-    each order by a self-join on the order key and counted with map-side
-    combining. The item table feeds the basket count, the item counts and both
-    sides of the pairing, so it is checkpointed once instead of re-deriving
-    it from the raw tables for each use.
+    Each order's products are collected once, and its pairs are formed from that
+    array and counted with map-side combining, so items never leave their order.
+    The baskets feed three counts and are checkpointed.
     """
-    items = cut_lineage(basket_items(order_header, order_detail))
-    n = F.lit(float(items.select("order_id").distinct().count()))
-    item_counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_baskets"))
-    frequent = item_counts.where(F.col("_baskets") >= min_baskets)
-    kept = items.join(frequent.select("product_id"), "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
+    baskets = cut_lineage(
+        basket_items(order_header, order_detail).groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("items"))
+    )
+    n = F.lit(float(baskets.count()))
+    frequent = (
+        baskets.select(F.explode("items").alias("product_id"))
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("_baskets"))
+        .where(F.col("_baskets") >= min_baskets)
+    )
+    later = F.slice("items", F.col("_place") + 2, F.size("items"))
     pairs = (
-        a.join(b, "order_id")
-        .where(F.col("product_a") < F.col("product_b"))
+        baskets.select("items", F.posexplode("items").alias("_place", "product_a"))
+        .select("product_a", F.explode(later).alias("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("pair_orders"))
         .where(F.col("pair_orders") >= min_baskets)

@@ -8,9 +8,9 @@ Two cost lookups are used:
 * the as-of lookup (``asof_join``): the row with the latest start at or before
   the order time, end dates ignored, at most one per line.
 
-Where a result is an aggregate, lines are first summed to (product, order
-time) and the lookup joins those sums, which is exact because a lookup only
-depends on product and order time.
+Lines meet the small cost table first and are then summed straight to the output
+keys, so they are shuffled once, to reach their orders, and every later shuffle
+carries partial sums only.
 """
 
 from __future__ import annotations
@@ -58,9 +58,8 @@ def monthly_cogs(
     rows = order_lines(
         order_header, order_detail, ["order_ts"], ["product_id", "order_qty"], keep_orders_without_lines=True
     )
-    per_time = rows.groupBy("order_ts", "product_id").agg(F.sum("order_qty").alias("qty"))
     known = product.select(F.col("product_id"), F.col("product_id").alias("product_key"))
-    keyed = per_time.join(known, "product_id", "left")
+    keyed = rows.withColumnRenamed("order_qty", "qty").join(known, "product_id", "left")
     costed = effective_join(keyed, cost_history.select("product_id", "start_ts", "end_ts", "standard_cost"), "product_key", "order_ts")
     return (
         costed.groupBy(month_label(F.col("_f.order_ts")).alias("order_month"))
@@ -98,19 +97,15 @@ def lines_with_cost_at_purchase(
 def _costed_line_sums(
     order_header: DataFrame, order_detail: DataFrame, cost_history: DataFrame, product: DataFrame, product_subcategory: DataFrame
 ) -> DataFrame:
-    """Costed, priced lines summed per (order time, product, applying cost).
-
-    Returns order_ts, product_id, category_name, qty, revenue (qty x price)
-    and cogs (qty x cost), one row per applying cost row.
+    """Priced lines with a cost: order_ts, product_id, category_name, qty,
+    revenue (qty x price) and cogs (qty x cost), one row per line and applying cost row.
     """
     rows = order_lines(
         order_header, order_detail, ["order_ts"], ["product_id", "order_qty", "unit_price"], priced_only=True
     )
-    per_time = rows.groupBy("order_ts", "product_id").agg(
-        F.sum("order_qty").alias("qty"), F.sum(line_amount()).alias("revenue")
-    )
+    priced = rows.select("order_ts", "product_id", F.col("order_qty").alias("qty"), line_amount().alias("revenue"))
     costed = effective_join(
-        per_time, cost_history.select("product_id", "start_ts", "end_ts", "standard_cost"), "product_id", "order_ts", how="inner"
+        priced, cost_history.select("product_id", "start_ts", "end_ts", "standard_cost"), "product_id", "order_ts", how="inner"
     ).select(
         F.col("_f.order_ts").alias("order_ts"),
         F.col("_f.product_id").alias("product_id"),
@@ -147,38 +142,22 @@ def country_margin_yearly(
     order_header: DataFrame, order_detail: DataFrame, cost_history: DataFrame, territory: DataFrame
 ) -> DataFrame:
     """Revenue, cost of sales and gross margin per country of the order's
-    territory and order year, at the cost in force when each order was placed.
+    territory and order year, at the latest cost started by each order's time.
 
-    Over costed, priced lines; territories of one country merge, and orders
-    without a known territory form the NULL country. Lines are summed per
-    (order time, territory, product) before the interval join, so the cost
-    history meets one row per product and instant rather than one per line.
+    Every priced line of an existing order counts once. Lines without a cost
+    add revenue but no cost and are counted in ``uncosted_lines``. Territories of
+    one country merge, and orders without a known territory form the NULL country.
     """
-    rows = order_lines(
-        order_header,
-        order_detail,
-        ["order_ts", "territory_id"],
-        ["product_id", "order_qty", "unit_price"],
-        priced_only=True,
-    )
-    per_time = rows.groupBy("order_ts", "territory_id", "product_id").agg(
-        F.sum("order_qty").alias("qty"), F.sum(line_amount()).alias("revenue")
-    )
-    costed = effective_join(
-        per_time, cost_history.select("product_id", "start_ts", "end_ts", "standard_cost"), "product_id", "order_ts", how="inner"
-    ).select(
-        F.year("_f.order_ts").alias("order_year"),
-        F.col("_f.territory_id").alias("territory_id"),
-        F.col("_f.revenue").alias("revenue"),
-        (F.col("_f.qty").cast("decimal(20,0)") * F.col("_h.standard_cost")).alias("cogs"),
-    )
-    per_territory = costed.groupBy("order_year", "territory_id").agg(
-        F.sum("revenue").alias("_rev"), F.sum("cogs").alias("_cogs")
+    lines = _asof_costed_lines(order_header, order_detail, cost_history, ["territory_id"])
+    per_territory = lines.groupBy(F.year("order_ts").alias("order_year"), "territory_id").agg(
+        F.sum("gross").alias("_rev"),
+        F.sum(F.col("units").cast("decimal(20,0)") * F.col("cost")).alias("_cogs"),
+        F.count_if(F.col("cost").isNull()).alias("_uncosted"),
     )
     per_country = (
         per_territory.join(territory.select("territory_id", "country_code"), "territory_id", "left")
         .groupBy("country_code", "order_year")
-        .agg(F.sum("_rev").alias("_rev"), F.sum("_cogs").alias("_cogs"))
+        .agg(F.sum("_rev").alias("_rev"), F.coalesce(F.sum("_cogs"), F.lit(0)).alias("_cogs"), F.sum("_uncosted").alias("uncosted_lines"))
     )
     return per_country.select(
         "country_code",
@@ -187,6 +166,7 @@ def country_margin_yearly(
         as_double("_cogs").alias("cogs"),
         as_double(F.col("_rev") - F.col("_cogs")).alias("gross_profit"),
         ratio(F.col("_rev") - F.col("_cogs"), F.col("_rev")).alias("gross_profit_margin"),
+        "uncosted_lines",
     ).orderBy("country_code", "order_year")
 
 
@@ -251,9 +231,8 @@ def inventory_turnover(
     rows = orders.select("order_id", "order_ts").join(
         unique_lines(order_detail).select("order_id", "product_id", "order_qty"), "order_id"
     )
-    per_time = rows.groupBy("order_ts", "product_id").agg(F.sum("order_qty").alias("qty"))
     costed = effective_join(
-        per_time, cost_history.select("product_id", "start_ts", "end_ts", "standard_cost"), "product_id", "order_ts", how="inner"
+        rows.withColumnRenamed("order_qty", "qty"), cost_history.select("product_id", "start_ts", "end_ts", "standard_cost"), "product_id", "order_ts", how="inner"
     ).select(
         F.col("_f.product_id").alias("product_id"),
         (F.col("_f.qty").cast("decimal(20,0)") * F.col("_h.standard_cost")).alias("cogs"),
@@ -295,39 +274,30 @@ def lines_with_asof_cost(order_header: DataFrame, order_detail: DataFrame, cost_
     )
 
 
-def _asof_costed_sums(order_header: DataFrame, order_detail: DataFrame, cost_history: DataFrame) -> DataFrame:
-    """Priced lines of existing orders summed per (order time, product), with
-    the as-of cost: order_ts, product_id, lines, units, net, cost (nullable)."""
+def _asof_costed_lines(
+    order_header: DataFrame, order_detail: DataFrame, cost_history: DataFrame, order_cols: list[str] | None = None
+) -> DataFrame:
+    """Priced lines of existing orders with the as-of cost: order_ts, the
+    ``order_cols``, product_id, units, gross, net, cost (nullable)."""
+    order_cols = ["order_ts", *(order_cols or [])]
     rows = order_lines(
         order_header,
         order_detail,
-        ["order_ts"],
+        order_cols,
         ["product_id", "order_qty", "unit_price", "unit_price_discount"],
         priced_only=True,
-    )
-    per_time = rows.groupBy("order_ts", "product_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("order_qty").alias("units"),
-        F.sum(net_amount()).alias("net"),
-    )
-    j = asof_join(per_time, cost_history.select("product_id", "start_ts", "standard_cost"), "product_id", "order_ts")
-    return j.select(
-        F.col("_f.order_ts").alias("order_ts"),
-        F.col("_f.product_id").alias("product_id"),
-        F.col("_f.lines").alias("lines"),
-        F.col("_f.units").alias("units"),
-        F.col("_f.net").alias("net"),
-        F.col("_h.standard_cost").alias("cost"),
-    )
+    ).select(*order_cols, "product_id", F.col("order_qty").alias("units"), line_amount().alias("gross"), net_amount().alias("net"))
+    j = asof_join(rows, cost_history.select("product_id", "start_ts", "standard_cost"), "product_id", "order_ts")
+    return j.select("_f.*", F.col("_h.standard_cost").alias("cost"))
 
 
 def gross_margin_monthly(order_header: DataFrame, order_detail: DataFrame, cost_history: DataFrame) -> DataFrame:
     """Monthly net revenue, as-of cost of sales and gross margin over all priced lines."""
-    sums = _asof_costed_sums(order_header, order_detail, cost_history)
+    sums = _asof_costed_lines(order_header, order_detail, cost_history)
     agg = sums.groupBy(month_label("order_ts").alias("order_month")).agg(
         F.sum("net").alias("_net"),
         F.sum(F.col("units").cast("decimal(20,0)") * F.col("cost")).alias("_cogs"),
-        F.sum(F.when(F.col("cost").isNull(), F.col("lines")).otherwise(0)).cast("bigint").alias("uncosted_lines"),
+        F.count_if(F.col("cost").isNull()).alias("uncosted_lines"),
     )
     return agg.select(
         "order_month",
@@ -346,12 +316,12 @@ def product_profitability(
     The dense rank runs over one row per product, a table bounded by the
     product list.
     """
-    sums = _asof_costed_sums(order_header, order_detail, cost_history)
+    sums = _asof_costed_lines(order_header, order_detail, cost_history)
     agg = sums.groupBy("product_id").agg(
         F.sum("units").cast("bigint").alias("units"),
         F.sum("net").alias("_net"),
         F.coalesce(F.sum(F.col("units").cast("decimal(20,0)") * F.col("cost")), F.lit(0)).alias("_cogs"),
-        F.sum(F.when(F.col("cost").isNull(), F.col("lines")).otherwise(0)).cast("bigint").alias("uncosted_lines"),
+        F.count_if(F.col("cost").isNull()).alias("uncosted_lines"),
     )
     named = agg.join(product.select("product_id", "product_name"), "product_id", "left")
     profit = F.col("_net") - F.col("_cogs")

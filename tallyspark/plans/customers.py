@@ -298,20 +298,31 @@ def customer_cohort_retention(order_header: DataFrame) -> DataFrame:
 def new_vs_returning_revenue(order_header: DataFrame) -> DataFrame:
     """Monthly orders and sales of first-time and returning buyers.
 
-    A customer's first order is found with a min over (order time, order id)
-    per customer, an aggregation with map-side combining, so a customer with
-    a third of all orders is not sorted in one task.
+    A customer's first order is a min over (order time, order id) that carries
+    the order's total. First orders are summed per month and taken off the
+    month's totals, so no join is as large as the orders.
     """
     orders = latest_orders(order_header)
-    firsts = orders.groupBy("customer_id").agg(F.min(F.struct("order_ts", "order_id")).alias("_first")).select(
-        F.col("_first.order_id").alias("order_id"), F.lit("new").alias("buyer_type")
-    )
-    typed = orders.join(firsts, "order_id", "left").withColumn(
-        "buyer_type", F.coalesce(F.col("buyer_type"), F.lit("returning"))
+
+    def monthly(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.groupBy(month_label("order_ts").alias("order_month")).agg(
+            F.count(F.lit(1)).alias(f"{prefix}_orders"),
+            F.sum("total_due").alias(f"{prefix}_sales"),
+            F.count("total_due").alias(f"{prefix}_known"),
+        )
+
+    firsts = orders.groupBy("customer_id").agg(F.min(F.struct("order_ts", "order_id", "total_due")).alias("_first")).select("_first.*")
+    both = monthly(orders, "all").join(monthly(firsts, "new"), "order_month", "left").fillna(0, ["new_orders", "new_known"])
+    returning = F.struct(
+        F.lit("returning").alias("buyer_type"),
+        (F.col("all_orders") - F.col("new_orders")).alias("orders"),
+        F.when(F.col("all_known") > F.col("new_known"), as_double(F.col("all_sales") - F.coalesce("new_sales", F.lit(0)))).alias("sales"),
     )
+    new = F.struct(F.lit("new").alias("buyer_type"), F.col("new_orders").alias("orders"), as_double("new_sales").alias("sales"))
     return (
-        typed.groupBy(month_label("order_ts").alias("order_month"), "buyer_type")
-        .agg(F.count(F.lit(1)).alias("orders"), as_double(F.sum("total_due")).alias("sales"))
+        both.select("order_month", F.explode(F.array(new, returning)).alias("_side"))
+        .select("order_month", "_side.*")
+        .where(F.col("orders") > 0)
         .orderBy("order_month", "buyer_type")
     )
 

@@ -7,64 +7,78 @@ month of the span.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyspark.functions import as_double, month_label
 from tallyspark.operators.cleaning import latest_orders, not_cancelled
+from tallyspark.operators.lineage import cut_lineage
 from tallyspark.operators.periods import month_index
 from tallyspark.plans.common import order_lines
 
 
 def demand_forecast(
-    order_header: DataFrame,
-    order_detail: DataFrame,
-    forecast_start: str = "2025-07-01",
-    history_months: int = 12,
-    horizon_months: int = 3,
+    order_header: DataFrame, order_detail: DataFrame, horizon_months: int = 3, idle_months: int = 12
 ) -> DataFrame:
-    """Forecast monthly units per product for the months after the history.
+    """Forecast monthly units per product for the months after the last order.
 
-    Each product with sales in the ``history_months`` before
-    ``forecast_start`` gets an ordinary least-squares line through its monthly
-    units (months without sales count as 0), extended ``horizon_months``
-    ahead and floored at 0. The regression sums are plain aggregates: only
-    months with sales contribute to sum(y) and sum(t y), while sum(t) and
-    sum(t^2) over t = 1..n are closed-form, so no product x month grid is built.
+    The whole history counts. The share of each calendar month in a year's units,
+    over all products, is the season. A product's units, freed from the season, are
+    fitted by a least-squares line from its first sale to the last month, with 0 for months
+    without sales; the line is extended and the season put back. Forecasts
+    are never negative, and a product without sales in the last ``idle_months`` gets 0.
     """
-    start = F.lit(forecast_start).cast("timestamp_ntz")
-    first = F.add_months(F.lit(forecast_start).cast("date"), -history_months).cast("timestamp_ntz")
     rows = order_lines(
-        not_cancelled(latest_orders(order_header)).where((F.col("order_ts") >= first) & (F.col("order_ts") < start)),
-        order_detail,
-        ["order_ts"],
-        ["product_id", "order_qty"],
-        orders_are_current=True,
+        not_cancelled(latest_orders(order_header)), order_detail, ["order_ts"], ["product_id", "order_qty"], orders_are_current=True
     )
-    origin = month_index(F.lit(forecast_start).cast("date")) - history_months
-    monthly = rows.groupBy("product_id", (month_index("order_ts") - origin + 1).alias("t")).agg(
-        F.sum("order_qty").cast("double").alias("y")
+    monthly = cut_lineage(rows.groupBy("product_id", month_index("order_ts").alias("month")).agg(F.sum("order_qty").cast("double").alias("units")))
+    # One row per month of the history: its total against the mean of the year around it.
+    near = Window.orderBy("month").rangeBetween(-6, 6)
+    totals = monthly.groupBy("month").agg(F.sum("units").alias("total")).withColumn("usual", _centred_year(near))
+    season = totals.groupBy((F.col("month") % 12).alias("calendar")).agg(F.avg(F.try_divide("total", "usual")).alias("factor"))
+    season = season.select("calendar", F.when(F.col("factor") > 0, F.col("factor")).otherwise(1.0).alias("factor"))
+    last = monthly.agg(F.max("month")).first()[0]
+    if last is None:
+        last = 0
+    first = F.min("month").over(Window.partitionBy("product_id"))
+    freed = monthly.join(season, F.col("month") % 12 == F.col("calendar")).select(
+        "product_id", "month", (F.col("month") - first + 1).alias("t"), (F.col("units") / F.col("factor")).alias("y")
     )
-    n = float(history_months)
-    sx = n * (n + 1) / 2
-    sxx = n * (n + 1) * (2 * n + 1) / 6
-    fit = monthly.groupBy("product_id").agg(
-        F.sum("y").alias("sy"), F.sum(F.col("t") * F.col("y")).alias("sty"), F.count(F.lit(1)).alias("months_with_sales")
+    fit = freed.groupBy("product_id").agg(
+        (F.lit(last) - F.min("month") + 1).cast("double").alias("n"),
+        F.sum("y").alias("sy"),
+        F.sum(F.col("t") * F.col("y")).alias("sty"),
+        F.max("month").alias("latest"),
+        F.count(F.lit(1)).cast("int").alias("months_with_sales"),
     )
-    slope = (F.lit(n) * F.col("sty") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)
-    intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(n)
-    fitted = fit.select("product_id", "months_with_sales", intercept.alias("intercept"), slope.alias("slope"))
-    ahead = fitted.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon_months))).alias("step"))
-    t_ahead = F.lit(n) + F.col("step")
-    return ahead.select(
-        "product_id",
-        F.date_format(F.add_months(F.lit(forecast_start).cast("date"), F.col("step") - 1), "yyyy-MM").alias(
-            "forecast_month"
-        ),
-        F.greatest(F.col("intercept") + F.col("slope") * t_ahead, F.lit(0.0)).alias("forecast_units"),
-        F.col("slope").alias("trend_per_month"),
-        F.col("months_with_sales").cast("int").alias("months_with_sales"),
-    ).orderBy("product_id", "forecast_month")
+    n = F.col("n")
+    sx, sxx = n * (n + 1) / 2, n * (n + 1) * (2 * n + 1) / 6
+    slope = F.coalesce(F.try_divide(n * F.col("sty") - sx * F.col("sy"), n * sxx - sx * sx), F.lit(0.0))
+    fitted = fit.withColumn("slope", slope).withColumn("level", (F.col("sy") - F.col("slope") * sx) / n)
+    ahead = fitted.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon_months)))).withColumn("month", F.lit(last) + F.col("step"))
+    line = (F.col("level") + F.col("slope") * (n + F.col("step"))) * F.coalesce("factor", F.lit(1.0))
+    month_start = F.make_date(F.floor((F.col("month") - 1) / 12).cast("int"), ((F.col("month") - 1) % 12 + 1).cast("int"), F.lit(1))
+    return (
+        ahead.join(season, F.col("month") % 12 == F.col("calendar"), "left")
+        .select(
+            "product_id",
+            F.date_format(month_start, "yyyy-MM").alias("forecast_month"),
+            F.when(F.col("latest") > last - idle_months, F.greatest(line, F.lit(0.0))).otherwise(0.0).alias("forecast_units"),
+            F.col("slope").alias("trend_per_month"),
+            "months_with_sales",
+        )
+        .orderBy("product_id", "forecast_month")
+    )
+
+
+def _centred_year(near: WindowSpec) -> Column:
+    """Mean of the thirteen months around each, the outer two at half weight;
+    null near the ends of the history, where a year isn't complete."""
+    months = F.collect_list(F.struct("month", "total")).over(near)
+    weighted = F.aggregate(
+        months, F.lit(0.0), lambda done, m: done + m["total"] * F.when(F.abs(m["month"] - F.col("month")) == 6, 0.5).otherwise(1.0)
+    )
+    return F.when(F.size(months) == 13, weighted / 12)
 
 
 def revenue_anomaly_months(order_header: DataFrame, territory: DataFrame, z_threshold: float = 2.5) -> DataFrame:

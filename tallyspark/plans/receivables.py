@@ -105,7 +105,7 @@ def dso_by_month(order_header: DataFrame, window_days: int = 90) -> DataFrame:
     zero = F.lit(0)
     running = months.select(
         "month_start",
-        F.col("_placed").isNotNull().alias("_present"),
+        F.col("_placed_n").isNotNull().alias("_present"),
         (F.sum(F.coalesce("_placed", zero)).over(upto) - F.sum(F.coalesce("_settled", zero)).over(upto)).alias("_recv"),
         (F.sum(F.coalesce("_placed_n", zero)).over(upto) - F.sum(F.coalesce("_settled_n", zero)).over(upto)).alias(
             "_recv_n"

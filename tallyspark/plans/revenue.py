@@ -22,6 +22,7 @@ from tallyspark.functions import (
 )
 from tallyspark.operators.cleaning import latest_orders
 from tallyspark.operators.periods import month_index, month_spine
+from tallyspark.operators.joins import offer_products
 from tallyspark.plans.common import order_lines, with_category
 
 ONLINE = "ONLINE"
@@ -139,8 +140,8 @@ def average_order_value_monthly(order_header: DataFrame) -> DataFrame:
 
 
 def channel_mix_share(order_header: DataFrame) -> DataFrame:
-    """Each channel's share of the month's order totals."""
-    orders = latest_orders(order_header).where(F.col("total_due").isNotNull())
+    """Each channel's share of the month's order totals; null where it has none."""
+    orders = latest_orders(order_header)
     per_channel = orders.groupBy(month_label("order_ts").alias("order_month"), sales_channel().alias("channel")).agg(
         F.sum("total_due").alias("_amount")
     )
@@ -424,21 +425,16 @@ def discontinued_product_sales(order_header: DataFrame, order_detail: DataFrame,
         ["product_id", "order_qty", "unit_price", "unit_price_discount"],
         priced_only=True,
     )
-    per_time = rows.groupBy("product_id", "order_ts").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.sum("order_qty").alias("_units"),
-        F.sum(net_amount()).alias("_net"),
-    )
     dates = product.select("product_id", "sell_end_ts", "discontinued_ts")
-    after_end = per_time.join(dates, "product_id").where(
+    after_end = rows.join(dates, "product_id").where(
         (F.col("order_ts") > F.col("sell_end_ts")) | (F.col("order_ts") > F.col("discontinued_ts"))
     )
     return (
         after_end.groupBy("product_id", "sell_end_ts", "discontinued_ts")
         .agg(
-            F.sum("_lines").cast("bigint").alias("lines"),
-            F.sum("_units").cast("bigint").alias("units"),
-            as_double(F.sum("_net")).alias("net_revenue"),
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("order_qty").cast("bigint").alias("units"),
+            as_double(F.sum(net_amount())).alias("net_revenue"),
             F.max("order_ts").alias("last_order_ts"),
         )
         .orderBy("product_id")
@@ -459,27 +455,21 @@ def offer_performance(order_header: DataFrame, order_detail: DataFrame, special_
         ["special_offer_id", "product_id", "order_qty", "unit_price", "unit_price_discount"],
         priced_only=True,
     )
-    per_key = rows.groupBy("special_offer_id", "product_id", "order_ts").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.sum("order_qty").alias("_units"),
-        F.sum(line_amount()).alias("_gross"),
-        F.sum(net_amount()).alias("_net"),
-    )
-    offers = special_offer.select(
-        F.col("offer_id").alias("special_offer_id"), "start_ts", "end_ts", "product_ids", F.lit(True).alias("_known")
+    offers = special_offer.select(F.col("offer_id").alias("special_offer_id"), "start_ts", "end_ts", F.lit(True).alias("_known"))
+    listed = offer_products(special_offer).distinct().select(
+        F.col("offer_id").alias("special_offer_id"), "product_id", F.lit(True).alias("_listed")
     )
-    j = per_key.join(offers, "special_offer_id", "left")
+    j = rows.join(offers, "special_offer_id", "left").join(listed, ["special_offer_id", "product_id"], "left")
     off_window = F.col("_known").isNull() | (F.col("order_ts") < F.col("start_ts")) | (F.col("order_ts") > F.col("end_ts"))
-    off_list = F.col("_known").isNull() | ~F.coalesce(F.array_contains("product_ids", F.col("product_id")), F.lit(False))
     return (
         j.groupBy("special_offer_id")
         .agg(
-            F.sum("_lines").cast("bigint").alias("lines"),
-            F.sum("_units").cast("bigint").alias("units"),
-            as_double(F.sum("_gross")).alias("gross_revenue"),
-            as_double(F.sum("_net")).alias("net_revenue"),
-            F.sum(F.when(off_window, F.col("_lines")).otherwise(0)).cast("bigint").alias("off_window_lines"),
-            F.sum(F.when(off_list, F.col("_lines")).otherwise(0)).cast("bigint").alias("off_list_lines"),
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("order_qty").cast("bigint").alias("units"),
+            as_double(F.sum(line_amount())).alias("gross_revenue"),
+            as_double(F.sum(net_amount())).alias("net_revenue"),
+            F.count_if(off_window).alias("off_window_lines"),
+            F.count_if(F.col("_listed").isNull()).alias("off_list_lines"),
         )
         .orderBy("special_offer_id")
     )

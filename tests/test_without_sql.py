@@ -14,7 +14,7 @@ from compare import duck_connection
 from test_operators import _union_find
 
 from tallyspark import jobs
-from tallyspark.plans import forecasting
+from tallyspark.plans import forecasting, receivables, revenue
 from tallyspark.sources.schemas import ORDER_DETAIL, ORDER_HEADER, TERRITORY
 
 DATASETS = ("sf0.001", "odd")
@@ -141,7 +141,7 @@ def test_identity_groups_equal_union_find(spark, data_root, dataset):
 def _orders_frame(spark, rows):
     header = [
         dict(order_id=i, revision_number=1, order_ts=ts, due_ts=ts, status=5, customer_id=1, contact_id=1,
-             territory_id=terr, total_due=Decimal(str(total)), modified_ts=ts)
+             territory_id=terr, total_due=None if total is None else Decimal(str(total)), modified_ts=ts)
         for i, (ts, terr, total) in enumerate(rows, start=1)
     ]
     full = [tuple(h.get(f.name) for f in ORDER_HEADER.fields) for h in header]
@@ -162,6 +162,33 @@ def test_demand_forecast_extends_a_linear_series(spark):
     assert got == pytest.approx({"2025-07": 34.0, "2025-08": 36.0, "2025-09": 38.0})
 
 
+def test_demand_forecast_follows_the_season_and_ends_for_products_no_longer_sold(spark):
+    # Made up for the test: four years in which product 5 sells 100 units a month and 300
+    # each December; product 6 sells in the first year only.
+    months = [dt.datetime(2021 + k // 12, k % 12 + 1, 5) for k in range(47)]
+    orders = _orders_frame(spark, [(m, 1, 100) for m in months])
+
+    def line(i: int, order: int, product: int, units: int) -> tuple:
+        values = {"detail_id": i, "order_id": order, "order_qty": units, "product_id": product, "special_offer_id": 1,
+                  "unit_price_discount": Decimal("0"), "modified_ts": months[0]}
+        return tuple(values.get(f.name) for f in ORDER_DETAIL.fields)
+
+    sold = [line(i, i + 1, 5, 300 if m.month == 12 else 100) for i, m in enumerate(months)]
+    sold += [line(100 + i, i + 1, 6, 1) for i in range(6)]
+    got = forecasting.demand_forecast(orders, spark.createDataFrame(sold, ORDER_DETAIL)).collect()
+    units = {(r.product_id, r.forecast_month): r.forecast_units for r in got}
+    assert units[5, "2024-12"] == pytest.approx(300, rel=0.1)
+    assert units[5, "2025-01"] == pytest.approx(100, rel=0.1)
+    assert [units[6, m] for m in ("2024-12", "2025-01", "2025-02")] == [0, 0, 0]
+
+
+def test_groups_of_missing_totals_stay(spark):
+    # Made up for the test: all totals of February are missing.
+    orders = _orders_frame(spark, [(dt.datetime(2024, 1, 5), 1, 100), (dt.datetime(2024, 2, 5), 1, None)])
+    assert [r.order_month for r in receivables.dso_by_month(orders).collect()] == ["2024-01", "2024-02"]
+    assert [(r.order_month, r.amount) for r in revenue.channel_mix_share(orders).collect()] == [("2024-01", 100.0), ("2024-02", None)]
+
+
 def test_revenue_anomaly_flags_a_spike(spark):
     # Made up for the test: flat revenue of 1000 a month with one month at 9000.
     rows = []
