@@ -8,8 +8,7 @@ in a slot with a probability equal to their generalised Jaccard similarity,
 sum(min(weights)) / sum(max(weights)).
 
 With r, c ~ Gamma(2, 1) and b ~ U(0, 1), a word of weight w has
-t = floor(ln w / r + b) and the value c * exp(-r * (t - b + 1)). Slots of one
-block share r and b, which leaves each slot's collision rate as it is.
+t = floor(ln w / r + b) and the value c * exp(-r * (t - b + 1)).
 """
 
 from __future__ import annotations
@@ -20,8 +19,8 @@ from pyspark.sql import functions as F
 from tallyspark.llm.adjacency import with_tiles
 from tallyspark.llm.common import whole_text
 
-SLOTS = 48
-SLOTS_PER_BLOCK = 8
+SLOTS = 32
+PARTITIONS_PER_SHUFFLE = 4  # the words of a task's texts should fit in its memory
 _VALUE_SCALE = 1 << 34  # fixed-point value in the high bits, sampled word in the low ones
 _WORD_BITS = 23
 
@@ -42,30 +41,22 @@ def weighted_signatures(texts: DataFrame, keys: list[str], text: str = "text", s
         *keys, F.explode(F.split(whole_text(text), r"[\x20\x09-\x0D]+")).alias("_word")
     ).select(*keys, F.when(F.col("_word") != "", F.xxhash64("_word")).alias("_hash"))
     weighted = words.groupBy(*keys, "_hash").agg(F.ln(F.count(F.lit(1))).alias("_log_weight"))
-    blocks = range(-(-slots // SLOTS_PER_BLOCK))
-    drawn = weighted.select(*keys, "_hash", "_log_weight", *[F.xxhash64("_hash", F.lit(b)).alias(f"_b{b}") for b in blocks])
-    shared = {}
-    for b in blocks:
-        bits = F.col(f"_b{b}")
-        r = -F.ln(_uniform(bits, 0) * _uniform(bits, 1))
-        t = F.floor(F.col("_log_weight") / r + _uniform(bits, 2))
-        shared[f"_scale{b}"] = F.exp(-r * (t - _uniform(bits, 2) + 1))
-        shared[f"_id{b}"] = F.xxhash64("_hash", t).bitwiseAND((1 << _WORD_BITS) - 1)
-    pairs = range(-(-slots // 2))
-    hashes = {f"_x{p}": F.xxhash64("_hash", F.lit(1000 + p)) for p in pairs}
-    sampled = drawn.select(*keys, "_hash", *[e.alias(n) for n, e in (shared | hashes).items()])
 
     def smallest(slot: int) -> Column:
-        bits, half = F.col(f"_x{slot // 2}"), 2 * (slot % 2)
-        c = -F.ln(_uniform(bits, half) * _uniform(bits, half + 1))
-        value = (c * F.col(f"_scale{slot // SLOTS_PER_BLOCK}") * _VALUE_SCALE).cast("long")
-        packed = F.shiftleft(value, _WORD_BITS).bitwiseOR(F.col(f"_id{slot // SLOTS_PER_BLOCK}"))
-        return F.min(F.when(F.col("_hash").isNotNull(), packed)).alias(f"_s{slot}")
+        # Two slots share a hash for c. All of it stays inside the aggregate, which Spark compiles slot by slot.
+        bits, more, half = F.xxhash64("_hash", F.lit(slot)), F.xxhash64("_hash", F.lit(-1 - slot // 2)), 2 * (slot % 2)
+        b = _uniform(bits, 2)
+        r = -F.ln(_uniform(bits, 0) * _uniform(bits, 1))
+        c = -F.ln(_uniform(more, half) * _uniform(more, half + 1))
+        t = F.floor(F.col("_log_weight") / r + b)
+        value = (c * F.exp(-r * (t - b + 1)) * _VALUE_SCALE).cast("long")
+        word = F.xxhash64("_hash", t).bitwiseAND((1 << _WORD_BITS) - 1)
+        return F.min(F.when(F.col("_hash").isNotNull(), F.shiftleft(value, _WORD_BITS).bitwiseOR(word))).alias(f"_s{slot}")
 
     signature = F.array(
         *[F.coalesce(F.col(f"_s{s}").bitwiseAND((1 << _WORD_BITS) - 1), F.lit(-1)).cast("int") for s in range(slots)]
     )
-    return sampled.groupBy(*keys).agg(*[smallest(s) for s in range(slots)]).select(*keys, signature.alias("signature"))
+    return weighted.groupBy(*keys).agg(*[smallest(s) for s in range(slots)]).select(*keys, signature.alias("signature"))
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -86,7 +77,8 @@ def edited_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """
     rows = docs.select(F.col(key).alias("_id"), whole_text(text).alias("_text"))
     in_tile = Window.partitionBy("_tile").orderBy("_edge", "_id", "_text")
-    tiled = with_tiles(rows, ["_id"]).where(F.col("_edge") >= 0)
+    partitions = PARTITIONS_PER_SHUFFLE * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiled = with_tiles(rows, ["_id"]).where(F.col("_edge") >= 0).repartition(partitions, "_tile")
     ordered = tiled.select(
         "_tile", "_edge", "_id", "_text",
         F.row_number().over(in_tile).alias("_place"),
