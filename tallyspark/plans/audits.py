@@ -2,21 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions import as_double, days_between, month_label, net_amount
 from tallyspark.operators.cleaning import latest_orders, unique_lines
 
-HEADER_RULES = (
-    "null_total",
-    "due_before_order",
-    "ship_before_order",
-    "unknown_territory",
-    "duplicate_row",
-    "superseded_revision",
-)
-
 
 def order_line_reconciliation(order_header: DataFrame, order_detail: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Orders whose subtotal differs from the net sum of their lines by more than ``tolerance``."""
@@ -47,7 +38,7 @@ def orphan_line_audit(order_header: DataFrame, order_detail: DataFrame, product:
     missing both its order and its product is listed under each issue.
     """
     lines = (
-        unique_lines(order_detail, by_order=False)
+        unique_lines(order_detail)
         .select("detail_id", "order_id", "product_id")
         .withColumn("_line", F.lit(True))
     )
@@ -69,54 +60,40 @@ def orphan_line_audit(order_header: DataFrame, order_detail: DataFrame, product:
 def header_validation_report(order_header: DataFrame, territory: DataFrame) -> DataFrame:
     """Raw header rows failing each validation rule; all rules always listed.
 
-    Identical rows are grouped once; each group carries its row count, so the
-    duplicate rule counts all but one row of a group and the other rules count
-    every row.
+    Rows that share order and revision are copies. They are grouped once, then
+    reduced to one row of counts per order, all within one shuffle of the few
+    columns that the rules read.
     """
-    cols = order_header.columns
-    groups = order_header.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
-    known = territory.select(F.col("territory_id").alias("_tid"), F.lit(True).alias("_known"))
-    groups = groups.join(known, groups["territory_id"] == known["_tid"], "left")
-    top = F.max("revision_number").over(Window.partitionBy("order_id"))
-    flagged = groups.select(
-        "order_id",
-        "_rows",
-        F.col("total_due").isNull().alias("null_total"),
-        F.coalesce(F.col("due_ts") < F.col("order_ts"), F.lit(False)).alias("due_before_order"),
-        F.coalesce(F.col("ship_ts") < F.col("order_ts"), F.lit(False)).alias("ship_before_order"),
-        (F.col("territory_id").isNotNull() & F.col("_known").isNull()).alias("unknown_territory"),
-        (F.col("_rows") > 1).alias("duplicate_row"),
-        F.coalesce(F.col("revision_number") < top, F.lit(False)).alias("superseded_revision"),
-    )
-    stacked = flagged.select(
-        "order_id",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(rule).alias("rule"),
-                        F.when(
-                            F.col(rule), (F.col("_rows") - 1) if rule == "duplicate_row" else F.col("_rows")
-                        ).alias("failing"),
-                    )
-                    for rule in HEADER_RULES
-                ]
-            )
-        ).alias("r"),
-    ).where(F.col("r.failing") > 0)
-    counts = stacked.groupBy(F.col("r.rule").alias("rule")).agg(
-        F.sum("r.failing").alias("failing_rows"), F.count_distinct("order_id").alias("distinct_orders")
+    known = territory.select("territory_id").distinct().withColumn("_known", F.lit(True))
+    revisions = (
+        order_header.repartition("order_id")
+        .groupBy("order_id", "revision_number")
+        .agg(F.count(F.lit(1)).alias("_rows"), *[F.first(c).alias(c) for c in ("total_due", "order_ts", "due_ts", "ship_ts", "territory_id")])
+        .join(known, "territory_id", "left")
     )
-    rules = order_header.sparkSession.createDataFrame([(r,) for r in HEADER_RULES], "rule string")
-    return (
-        rules.join(counts, "rule", "left")
-        .select(
-            "rule",
-            F.coalesce(F.col("failing_rows"), F.lit(0)).cast("bigint").alias("failing_rows"),
-            F.coalesce(F.col("distinct_orders"), F.lit(0)).cast("bigint").alias("distinct_orders"),
-        )
-        .orderBy("rule")
+    n = F.col("_rows")
+    numbered = F.col("revision_number").isNotNull()
+    newest = F.max(F.when(numbered, F.struct("revision_number", "_rows")))["_rows"]
+    failing = {
+        "null_total": F.sum(F.when(F.col("total_due").isNull(), n)),
+        "due_before_order": F.sum(F.when(F.col("due_ts") < F.col("order_ts"), n)),
+        "ship_before_order": F.sum(F.when(F.col("ship_ts") < F.col("order_ts"), n)),
+        "unknown_territory": F.sum(F.when(F.col("territory_id").isNotNull() & F.col("_known").isNull(), n)),
+        "duplicate_row": F.sum(n - 1),
+        "superseded_revision": F.sum(F.when(numbered, n)) - newest,
+    }
+    per_order = revisions.groupBy("order_id").agg(*[count.alias(rule) for rule, count in failing.items()])
+    totals = per_order.agg(
+        *[
+            F.struct(
+                F.lit(rule).alias("rule"),
+                F.coalesce(F.sum(rule), F.lit(0)).alias("failing_rows"),
+                F.count_if((F.col(rule) > 0) & F.col("order_id").isNotNull()).alias("distinct_orders"),
+            ).alias(rule)
+            for rule in failing
+        ]
     )
+    return totals.select(F.inline(F.array(*failing))).orderBy("rule")
 
 
 def late_revision_report(order_header: DataFrame, late_after_days: int = 30) -> DataFrame:
