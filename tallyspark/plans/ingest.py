@@ -2,9 +2,9 @@
 
 Each job reads with the declared schema, splits rows into accepted and
 quarantined (with the failed rules named), and overwrites its outputs, so a
-re-run on the same input yields the same tables. Current orders are stored
-partitioned by a hash bucket of ``order_id``; a merge rewrites only the
-buckets a batch touches, with Spark's dynamic partition overwrite.
+re-run on the same input yields the same tables. Current orders are stored as
+the batches that arrived, each in its own partition: a merge writes the batch
+alone, and reading keeps the newest revision of each order.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.operators.cleaning import latest_orders
+from tallyspark.operators.lineage import cut_lineage
 from tallyspark.sources.schemas import ORDER_DETAIL, ORDER_HEADER, SCHEMAS
 
-DEFAULT_BUCKETS = 64
-BUCKET = "order_bucket"
+BATCH = "order_batch"
+FIRST_BATCH = "first"
 
 
 def _reasons(rules: list[tuple[str, Column]]) -> Column:
@@ -30,22 +31,7 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-BUCKETED_HEADER = T.StructType([*ORDER_HEADER.fields, T.StructField(BUCKET, T.IntegerType(), True)])
-
-
-def order_bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
-
-
-def by_bucket(df: DataFrame) -> DataFrame:
-    """Cluster rows by bucket before a bucket-partitioned write.
-
-    Without it every shuffle task writes a file into every bucket folder.
-    The rebalance hint routes each bucket to one writer, and adaptive
-    execution splits a bucket that grows beyond the advisory partition size,
-    so files stay few without one task writing an unbounded bucket.
-    """
-    return df.hint("rebalance", BUCKET)
+STORED_HEADER = T.StructType([*ORDER_HEADER.fields, T.StructField(BATCH, T.StringType(), True)])
 
 
 def header_rules() -> list[tuple[str, Column]]:
@@ -57,9 +43,7 @@ def header_rules() -> list[tuple[str, Column]]:
     ]
 
 
-def ingest_order_headers(
-    spark: SparkSession, source_path: str, orders_path: str, quarantine_path: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def ingest_order_headers(spark: SparkSession, source_path: str, orders_path: str, quarantine_path: str) -> DataFrame:
     """Load header deliveries into a current-orders table and a quarantine.
 
     Invalid rows (NULL total, due before order, status outside 1-6) go to the
@@ -71,44 +55,45 @@ def ingest_order_headers(
     checked = raw.withColumn("reason", _reasons(header_rules()))
     _write(checked.where(F.col("reason").isNotNull()), quarantine_path)
     current = latest_orders(checked).where(F.col("reason").isNull()).drop("reason")
-    write_current_orders(current, orders_path, buckets)
+    write_current_orders(current, orders_path)
     return read_current_orders(spark, orders_path)
 
 
-def write_current_orders(current: DataFrame, orders_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """(Re)create a current-orders table, bucketed by ``order_id``."""
-    by_bucket(current.withColumn(BUCKET, order_bucket(buckets))).write.mode("overwrite").partitionBy(BUCKET).parquet(
-        orders_path
-    )
+def write_current_orders(current: DataFrame, orders_path: str) -> None:
+    """(Re)create a current-orders table from one row per order."""
+    current.withColumn(BATCH, F.lit(FIRST_BATCH)).write.mode("overwrite").partitionBy(BATCH).parquet(orders_path)
 
 
 def read_current_orders(spark: SparkSession, orders_path: str) -> DataFrame:
-    """The current-orders table with the header columns, bucket column dropped."""
-    return spark.read.schema(BUCKETED_HEADER).parquet(orders_path).drop(BUCKET).select(*ORDER_HEADER.fieldNames())
+    """The newest revision of each order over all batches of the table."""
+    return latest_orders(spark.read.schema(STORED_HEADER).parquet(orders_path).drop(BATCH))
 
 
-def upsert_orders(spark: SparkSession, orders_path: str, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge header rows into the current-orders table in place.
+def upsert_orders(orders_path: str, batch: DataFrame, batch_id: str) -> None:
+    """Merge header rows into the current-orders table.
 
     Per order the row with the highest revision wins, a later ``modified_ts``
     breaking ties; identical rows count once and new orders are inserted.
-    Only buckets the batch touches are read and rewritten. The merge is a
-    pure function of table and batch, so applying a batch twice, or replaying
-    it after a failure, leaves the same table.
+    Only the batch is written, so the cost doesn't depend on the table's size.
+    A batch that is replayed under its ``batch_id`` replaces itself, and one
+    that comes again under another id adds rows that reading reduces.
     """
-    incoming = batch.select(*ORDER_HEADER.fieldNames()).withColumn(BUCKET, order_bucket(buckets))
-    existing = spark.read.schema(BUCKETED_HEADER).parquet(orders_path)
-    touched = existing.join(incoming.select(BUCKET).distinct(), BUCKET, "left_semi")
-    merged = latest_orders(touched.unionByName(incoming))
     (
-        by_bucket(merged)
+        latest_orders(batch.select(*ORDER_HEADER.fieldNames()))
+        .withColumn(BATCH, F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(BATCH)
         .parquet(orders_path)
     )
 
 
+def compact_current_orders(spark: SparkSession, orders_path: str, compacted_path: str) -> None:
+    """Write the table to a new folder with one row per order, for faster reads
+    once many batches have gathered."""
+    write_current_orders(read_current_orders(spark, orders_path), compacted_path)
+
+
 def ingest_order_lines(
     spark: SparkSession,
     source_path: str,
@@ -133,7 +118,8 @@ def ingest_order_lines(
         ("missing_order", F.col("_order_known").isNull()),
         ("missing_product", F.col("_product_known").isNull()),
     ]
-    checked = checked.withColumn("reason", _reasons(rules)).select(*ORDER_DETAIL.fieldNames(), "reason")
+    # Both outputs read the checked lines; stored once, they aren't joined twice.
+    checked = cut_lineage(checked.select(*ORDER_DETAIL.fieldNames(), _reasons(rules).alias("reason")))
     _write(checked.where(F.col("reason").isNotNull()), quarantine_path)
     _write(checked.where(F.col("reason").isNull()).drop("reason"), lines_path)
     return spark.read.schema(ORDER_DETAIL).parquet(lines_path)

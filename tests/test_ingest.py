@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark import jobs
 from tallyspark.operators.cleaning import latest_orders
-from tallyspark.plans.ingest import upsert_orders, write_current_orders
+from tallyspark.plans.ingest import compact_current_orders, read_current_orders, upsert_orders, write_current_orders
 
 
 def test_header_ingest_is_idempotent_and_quarantines(spark, data_root, scratch_dir):
@@ -57,13 +57,29 @@ def test_dashboard_refresh_overwrites(spark, data_root, scratch_dir):
     assert first["product_offers"] == jobs.product_offers(spark, base).count()
 
 
-def test_current_orders_and_merges_write_one_file_per_bucket(spark, data_root, scratch_dir):
+def test_merge_writes_only_the_batch_and_repeats_change_nothing(spark, data_root, scratch_dir):
     rows = spark.read.parquet(f"{data_root}/sf0.01/order_header.parquet")
-    path = os.path.join(scratch_dir, "orders")
+    path, compacted = os.path.join(scratch_dir, "orders"), os.path.join(scratch_dir, "compacted")
     arrived_before_2025 = F.col("modified_ts") < F.lit("2025-01-01").cast("timestamp_ntz")
-    write_current_orders(latest_orders(rows.where(arrived_before_2025)), path, buckets=4)
-    upsert_orders(spark, path, rows.where(~arrived_before_2025), buckets=4)
+    batch = rows.where(~arrived_before_2025)
 
-    files_per_bucket = [len(glob.glob(os.path.join(d, "*.parquet"))) for d in glob.glob(os.path.join(path, "order_bucket=*"))]
-    assert len(files_per_bucket) == 4
-    assert max(files_per_bucket) == 1
+    def files():
+        return set(glob.glob(os.path.join(path, "*", "*.parquet")))
+
+    def current(where):
+        return sorted(map(str, read_current_orders(spark, where).collect()))
+
+    write_current_orders(latest_orders(rows.where(arrived_before_2025)), path)
+    before = files()
+    upsert_orders(path, batch, "a")
+    assert before < files()
+    assert spark.read.parquet(*(files() - before)).count() == batch.select("order_id").distinct().count()
+
+    expected = sorted(map(str, latest_orders(rows).collect()))
+    assert current(path) == expected
+    for batch_id in ("a", "b"):
+        upsert_orders(path, batch, batch_id)
+        assert current(path) == expected
+    compact_current_orders(spark, path, compacted)
+    assert current(compacted) == expected
+    assert spark.read.parquet(compacted).count() == len(expected)
