@@ -84,11 +84,13 @@ def _centred_year(near: WindowSpec) -> Column:
 def revenue_anomaly_months(order_header: DataFrame, territory: DataFrame, z_threshold: float = 2.5) -> DataFrame:
     """Flag country-months whose order totals depart from trend and season.
 
-    trend: mean of the country's monthly totals within six months either side
-    (calendar distance, so gaps shrink the window); seasonal index: the
-    country's mean ratio of total to trend for that calendar month; expected
-    = trend x seasonal index. A month is flagged when its residual is more
-    than ``z_threshold`` standard deviations of the country's residuals.
+    trend: mean of the country's other monthly totals within six months either
+    side (calendar distance, so gaps shrink the window); seasonal index: the
+    country's mean ratio of total to trend for that calendar month in other
+    years; expected = trend x seasonal index. A month has no part in its own
+    expectation, so it can't hide its own departure. It is flagged when its
+    residual is more than ``z_threshold`` standard deviations of the country's
+    residuals.
     """
     orders = latest_orders(order_header)
     per_territory = orders.groupBy("territory_id", F.trunc(F.to_date("order_ts"), "month").alias("month_start")).agg(
@@ -101,14 +103,17 @@ def revenue_anomaly_months(order_header: DataFrame, territory: DataFrame, z_thre
         .withColumn("_mi", month_index("month_start"))
     )
     by_country = Window.partitionBy("country_code")
-    near = by_country.orderBy("_mi").rangeBetween(-6, 6)
-    with_trend = monthly.withColumn("trend", F.avg("revenue").over(near))
-    with_season = with_trend.withColumn(
-        "seasonal_index",
-        F.avg(F.try_divide(F.col("revenue"), F.col("trend"))).over(
-            Window.partitionBy("country_code", F.month("month_start"))
-        ),
+    months = by_country.orderBy("_mi")
+    sides = [months.rangeBetween(-6, -1), months.rangeBetween(1, 6)]
+    near_total = sum(F.coalesce(F.sum("revenue").over(w), F.lit(0.0)) for w in sides)
+    near_months = sum(F.count("revenue").over(w) for w in sides)
+    with_trend = monthly.withColumn("trend", F.try_divide(near_total, near_months)).withColumn(
+        "_ratio", F.try_divide(F.col("revenue"), F.col("trend"))
     )
+    same_month = Window.partitionBy("country_code", F.month("month_start"))
+    other_ratios = F.sum("_ratio").over(same_month) - F.coalesce("_ratio", F.lit(0.0))
+    other_years = F.count("_ratio").over(same_month) - F.col("_ratio").isNotNull().cast("int")
+    with_season = with_trend.withColumn("seasonal_index", F.try_divide(other_ratios, other_years))
     expected = F.col("trend") * F.coalesce(F.col("seasonal_index"), F.lit(1.0))
     resid = with_season.withColumn("expected", expected).withColumn("residual", F.col("revenue") - F.col("expected"))
     scored = resid.withColumn("_sd", F.stddev_samp("residual").over(by_country)).withColumn(

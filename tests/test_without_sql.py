@@ -199,3 +199,5 @@ def test_revenue_anomaly_flags_a_spike(spark):
     got = forecasting.revenue_anomaly_months(_orders_frame(spark, rows), territory).collect()
     flagged = [r.order_month for r in got if r.is_anomaly]
     assert flagged == ["2023-09"]
+    spike = next(r for r in got if r.is_anomaly)
+    assert (spike.trend, spike.seasonal_index, spike.residual) == (1000.0, 1.0, 8000.0)
