@@ -21,8 +21,11 @@ from tallyspark.plans import (
     ingest,
     margins,
     products,
+    purchasing,
     receivables,
     revenue,
+    settlements,
+    targets,
 )
 from tallyspark.sources.tables import Tables, table_path
 
@@ -415,6 +418,69 @@ def revenue_anomaly_months(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecasting.revenue_anomaly_months(t.order_header, t.territory)
 
 
+# Payments, returns and purchases
+
+
+def receivables_ledger(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or output_dir(spark, "receivables_ledger")
+    t = Tables(spark, base_dir)
+    return settlements.write_receivables_ledger(
+        spark, t.order_header, t.order_settlement, f"{out}/ledger", f"{out}/quarantine"
+    )
+
+
+def cash_collection_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return settlements.cash_collection_curve(t.order_header, t.order_settlement)
+
+
+def cash_receipts_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return settlements.cash_receipts_forecast(t.order_header, t.order_settlement)
+
+
+def return_rate_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return settlements.return_rate_by_product(t.order_header, t.order_detail, t.order_settlement, t.cost_history)
+
+
+def purchase_spend_by_vendor(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return purchasing.purchase_spend_by_vendor(t.purchase_order, t.vendor)
+
+
+def purchase_price_variance(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return purchasing.purchase_price_variance(t.purchase_order, t.cost_history)
+
+
+# Targets and comparisons
+
+
+def budget_variance(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return targets.budget_variance(t.order_header, t.order_detail, t.product, t.product_subcategory, t.cost_history, t.sales_target)
+
+
+def quota_attainment(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return targets.quota_attainment(t.order_header, t.sales_target)
+
+
+def month_close_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return targets.month_close_restatement(Tables(spark, base_dir).order_header)
+
+
+def revenue_bridge_quarterly(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return targets.revenue_bridge_quarterly(t.order_header, t.order_detail, t.product, t.product_subcategory)
+
+
+def currency_normalized_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return revenue.currency_normalized_revenue(t.order_header, t.territory, t.currency_rate)
+
+
 # Loading and extracts
 
 

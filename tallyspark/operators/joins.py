@@ -74,6 +74,30 @@ def asof_join(
     return f.join(spans, cond, how)
 
 
+def asof_join_by_month(
+    facts: DataFrame, history: DataFrame, fact_key: str, fact_ts: str, history_key: str, start: str, value: str
+) -> DataFrame:
+    """Add ``value`` of the history row with the latest ``start <= ts``, however old.
+
+    For histories with many rows per key, such as daily rates: each row is listed
+    under every month it holds in and facts look up their own month, so a fact meets
+    some thirty rows instead of the key's whole history. A key's newest row, which has
+    no end, is joined by itself.
+    """
+    spans = with_next_start(history.select(history_key, start, value), history_key, start)
+    months = F.sequence(F.trunc(start, "month"), F.trunc("_next_start", "month"), F.expr("interval 1 month"))
+    ended = spans.where(F.col("_next_start").isNotNull()).withColumn("_month", F.explode(months)).alias("_e")
+    newest = spans.where(F.col("_next_start").isNull()).alias("_n")
+    f = facts.alias("_f")
+    ts, key = F.col(f"_f.{fact_ts}"), F.col(f"_f.{fact_key}")
+    in_span = (ts >= F.col(f"_e.{start}")) & (ts < F.col("_e._next_start"))
+    return (
+        f.join(ended, (key == F.col(f"_e.{history_key}")) & (F.trunc(ts, "month") == F.col("_e._month")) & in_span, "left")
+        .join(newest, (key == F.col(f"_n.{history_key}")) & (ts >= F.col(f"_n.{start}")), "left")
+        .select("_f.*", F.coalesce(f"_e.{value}", f"_n.{value}").alias(value))
+    )
+
+
 def explode_links(df: DataFrame, array_col: str, element_name: str, *keep: str) -> DataFrame:
     """One row per element of an array column; repeated elements repeat.
 

@@ -148,7 +148,7 @@ def country_margin_yearly(
     add revenue but no cost and are counted in ``uncosted_lines``. Territories of
     one country merge, and orders without a known territory form the NULL country.
     """
-    lines = _asof_costed_lines(order_header, order_detail, cost_history, ["territory_id"])
+    lines = asof_costed_lines(order_header, order_detail, cost_history, ["territory_id"])
     per_territory = lines.groupBy(F.year("order_ts").alias("order_year"), "territory_id").agg(
         F.sum("gross").alias("_rev"),
         F.sum(F.col("units").cast("decimal(20,0)") * F.col("cost")).alias("_cogs"),
@@ -274,7 +274,7 @@ def lines_with_asof_cost(order_header: DataFrame, order_detail: DataFrame, cost_
     )
 
 
-def _asof_costed_lines(
+def asof_costed_lines(
     order_header: DataFrame, order_detail: DataFrame, cost_history: DataFrame, order_cols: list[str] | None = None
 ) -> DataFrame:
     """Priced lines of existing orders with the as-of cost: order_ts, the
@@ -293,7 +293,7 @@ def _asof_costed_lines(
 
 def gross_margin_monthly(order_header: DataFrame, order_detail: DataFrame, cost_history: DataFrame) -> DataFrame:
     """Monthly net revenue, as-of cost of sales and gross margin over all priced lines."""
-    sums = _asof_costed_lines(order_header, order_detail, cost_history)
+    sums = asof_costed_lines(order_header, order_detail, cost_history)
     agg = sums.groupBy(month_label("order_ts").alias("order_month")).agg(
         F.sum("net").alias("_net"),
         F.sum(F.col("units").cast("decimal(20,0)") * F.col("cost")).alias("_cogs"),
@@ -316,7 +316,7 @@ def product_profitability(
     The dense rank runs over one row per product, a table bounded by the
     product list.
     """
-    sums = _asof_costed_lines(order_header, order_detail, cost_history)
+    sums = asof_costed_lines(order_header, order_detail, cost_history)
     agg = sums.groupBy("product_id").agg(
         F.sum("units").cast("bigint").alias("units"),
         F.sum("net").alias("_net"),

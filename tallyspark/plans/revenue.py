@@ -22,7 +22,7 @@ from tallyspark.functions import (
 )
 from tallyspark.operators.cleaning import latest_orders
 from tallyspark.operators.periods import month_index, month_spine
-from tallyspark.operators.joins import offer_products
+from tallyspark.operators.joins import asof_join_by_month, offer_products
 from tallyspark.plans.common import order_lines, with_category
 
 ONLINE = "ONLINE"
@@ -493,3 +493,35 @@ def approx_order_value_quantiles(
     return agg.select(
         "order_month", "orders", *[as_double(F.col("_q")[i]).alias(name) for i, name in enumerate(names)]
     ).orderBy("order_month")
+
+
+# Currency of each country's sales.
+COUNTRY_CURRENCY = {"US": "USD", "CA": "CAD", "DE": "EUR", "ES": "EUR", "FR": "EUR", "GB": "GBP", "AU": "AUD", "AR": "ARS"}
+
+
+def currency_normalized_revenue(order_header: DataFrame, territory: DataFrame, currency_rate: DataFrame) -> DataFrame:
+    """Monthly revenue per country in its own currency and in US dollars, at the
+    latest average rate known when each order was placed.
+
+    Orders without a currency or a rate are counted in ``unconverted_orders``.
+    """
+    currency = F.create_map(*[F.lit(x) for pair in COUNTRY_CURRENCY.items() for x in pair])[F.col("country_code")]
+    orders = (
+        latest_orders(order_header)
+        .select("order_ts", "territory_id", "total_due")
+        .join(territory.select("territory_id", "country_code"), "territory_id", "left")
+        .select("order_ts", "country_code", "total_due", currency.alias("currency_code"))
+    )
+    rates = currency_rate.where((F.col("from_currency") == "USD") & (F.col("to_currency") != "USD"))
+    rated = asof_join_by_month(orders, rates, "currency_code", "order_ts", "to_currency", "rate_ts", "average_rate")
+    rate = F.when(F.col("currency_code") == "USD", 1.0).when(F.col("average_rate") != 0, as_double("average_rate"))
+    return (
+        rated.withColumn("_rate", rate)
+        .groupBy(month_label("order_ts").alias("order_month"), "country_code", "currency_code")
+        .agg(
+            as_double(F.sum("total_due")).alias("revenue_local"),
+            F.sum(as_double("total_due") / F.col("_rate")).alias("revenue_usd"),
+            F.count_if(F.col("total_due").isNotNull() & F.col("_rate").isNull()).alias("unconverted_orders"),
+        )
+        .orderBy("order_month", "country_code")
+    )

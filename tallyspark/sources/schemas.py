@@ -168,6 +168,54 @@ CONTACT = _struct(
     ("modified_ts", TS),
 )
 
+SALES_TARGET = _struct(
+    ("target_id", LONG),
+    ("start_ts", TS),
+    ("territory_id", LONG),
+    ("category_id", LONG),
+    ("salesperson_id", LONG),
+    ("revenue_target", MONEY),
+    ("margin_target", MONEY),
+    ("modified_ts", TS),
+)
+
+CURRENCY_RATE = _struct(
+    ("rate_ts", TS),
+    ("from_currency", STR),
+    ("to_currency", STR),
+    ("average_rate", T.DecimalType(19, 6)),
+    ("end_of_day_rate", T.DecimalType(19, 6)),
+    ("modified_ts", TS),
+)
+
+ORDER_SETTLEMENT = _struct(
+    ("settlement_id", LONG),
+    ("order_id", LONG),
+    ("settled_ts", TS),
+    ("amount", MONEY),
+    ("method", STR),
+    ("detail_id", LONG),
+    ("return_qty", INT),
+    ("reason", STR),
+    ("modified_ts", TS),
+)
+
+PURCHASE_ORDER = _struct(
+    ("purchase_detail_id", LONG),
+    ("purchase_order_id", LONG),
+    ("vendor_id", LONG),
+    ("status", INT),
+    ("order_ts", TS),
+    ("product_id", LONG),
+    ("order_qty", INT),
+    ("unit_price", MONEY),
+    ("due_ts", TS),
+    ("received_ts", TS),
+    ("received_qty", INT),
+    ("rejected_qty", INT),
+    ("modified_ts", TS),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "order_header": ORDER_HEADER,
     "order_detail": ORDER_DETAIL,
@@ -181,4 +229,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "individual": INDIVIDUAL,
     "store_contact": STORE_CONTACT,
     "contact": CONTACT,
+    "sales_target": SALES_TARGET,
+    "currency_rate": CURRENCY_RATE,
+    "order_settlement": ORDER_SETTLEMENT,
+    "purchase_order": PURCHASE_ORDER,
 }

@@ -21,6 +21,10 @@ TABLES = (
     "individual",
     "store_contact",
     "contact",
+    "sales_target",
+    "currency_rate",
+    "order_settlement",
+    "purchase_order",
 )
 
 
