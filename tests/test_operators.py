@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.cleaning import latest_orders, unique_lines
 from tallyspark.operators.graph import connected_components
-from tallyspark.operators.joins import asof_join, effective_join
+from tallyspark.operators.joins import asof_join, asof_join_by_month, effective_join
 from tallyspark.operators.periods import growth_against_previous
 from tallyspark.operators.ranking import global_positions
 
@@ -153,3 +153,19 @@ def test_connected_components_follow_long_chains(spark):
         spark.createDataFrame(edges, "node long, token string"),
     )
     assert {r.node: r.component for r in got.collect()} == _union_find(nodes, edges)
+
+
+def test_asof_join_by_month_equals_the_plain_asof_join(spark):
+    """Rates with gaps of months, a fact at a rate's own time, one before any rate, and no key."""
+    rates = spark.sql(
+        "select * from values ('A', timestamp_ntz'2024-01-31 00:00:00', 1), ('A', timestamp_ntz'2024-02-01 00:00:00', 2), "
+        "('A', timestamp_ntz'2024-06-15 12:00:00', 3), ('B', timestamp_ntz'2024-03-01 00:00:00', 4) as t(code, start_ts, rate)"
+    )
+    facts = spark.sql(
+        "select code, ts from values ('A'), ('B'), ('C'), (null) as c(code) "
+        "lateral view explode(sequence(timestamp_ntz'2024-01-30 00:00:00', timestamp_ntz'2024-08-01 00:00:00', interval 12 hours)) as ts"
+    )
+    plain = asof_join(facts, rates, "code", "ts", history_key="code").selectExpr("_f.code", "_f.ts", "_h.rate")
+    by_month = asof_join_by_month(facts, rates, "code", "ts", "code", "start_ts", "rate")
+    assert by_month.count() == facts.count()
+    assert sorted(map(str, by_month.collect())) == sorted(map(str, plain.collect()))
