@@ -5,7 +5,8 @@ Strong patterns report by themselves: an assignment to a key such as
 name, a URL or a random-looking string, mean nothing alone. They are linked: the
 parts found in a text are placed on one line of positions and joined by
 interval, and a weak part is reported only if its counterparts lie within reach
-in the same scope, a block of text between blank lines.
+in the same scope, a block of text between blank lines. A value broken over
+several lines, such as a private key, is one part from its first piece to its last.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ SCOPE_BREAK = r"\n[\x20\t\r]*\n"
 # What a part can stand for when others look for their counterpart.
 ROLES = {"access": "identifier", "assign": "unlock", "hex": "unlock", "identifier": "identifier", "unlock": "unlock", "endpoint": "endpoint"}
 REACH = 300
+# What may stand between two pieces of one value: line ends, written out or escaped, quotes, and the opening line of a key.
+PIECE_BREAK = r"""^(?:[A-Z\x20]*-----)?(?:\\[nrt]?|[\s"'+])*$"""
+_PART = "struct<kind:string,nth:int,gap:int,length:int,counts:boolean,continues:boolean>"
 
 
 def _matches(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0) -> Column:
@@ -47,6 +51,7 @@ def _matches(text: Column, kind: str, pattern: str, group: int = 0, least: int =
             F.length(m["gap"]).alias("gap"),
             F.length(m["hit"]).alias("length"),
             (F.length(m["value"]) >= least).alias("counts"),
+            (m["gap"].rlike(PIECE_BREAK) if kind == "unlock" else F.lit(False)).alias("continues"),
         ),
     )
     # The text after the last match is one more gap, without a hit.
@@ -58,15 +63,14 @@ def find_credentials(docs: DataFrame, text: str = "text", keep: list[str] | None
 
     ``spans`` is an array of (start, rank, end, kind), sorted by start and then
     by the order of ``KINDS``; positions count code points and the end is
-    exclusive. A weak identifier needs something that unlocks it within
-    ``reach`` characters, a weak unlocking string an identifier or an endpoint,
-    and an endpoint both of the others. Missing and empty texts have no spans;
+    exclusive. A weak identifier needs something that unlocks it with at most
+    ``reach`` characters between them, a weak unlocking string an identifier or
+    an endpoint, and an endpoint both of the others. Missing and empty texts have no spans;
     repeated rows stay separate; columns of any name pass through.
     """
     keep = docs.columns if keep is None else keep
     body = whole_text(F.col("_doc.text"))
-    part_type = "array<struct<kind:string,nth:int,gap:int,length:int,counts:boolean>>"
-    nothing = F.array().cast(part_type)
+    nothing = F.array().cast(f"array<{_PART}>")
     strong = [_matches(body, kind, *how) for kind, how in STRONG.items()]
     weak = [_matches(body, kind, pattern) for kind, pattern in WEAK.items()]
     parts = (
@@ -76,22 +80,32 @@ def find_credentials(docs: DataFrame, text: str = "text", keep: list[str] | None
         .withColumn("_breaks", F.when(F.size("_parts") > 1, F.coalesce(_matches(body, "break", SCOPE_BREAK), nothing)).otherwise(nothing))
         # The first entry carries the document itself, so its columns cross the shuffle once.
         .select("_row", F.explode(F.concat(
-            F.array(F.struct(F.lit(None).cast("struct<kind:string,nth:int,gap:int,length:int,counts:boolean>").alias("part"), F.col("_doc.keep").alias("keep"))),
+            F.array(F.struct(F.lit(None).cast(_PART).alias("part"), F.col("_doc.keep").alias("keep"))),
             F.transform(F.concat("_parts", "_breaks"), lambda p: F.struct(p.alias("part"), F.lit(None).cast(docs.select(F.struct(*keep).alias("k")).schema["k"].dataType).alias("keep"))),
         )).alias("_entry"))
         .select("_row", "_entry.part.*", "_entry.keep")
     )
     along = Window.partitionBy("_row", "kind").orderBy("nth")
-    placed = parts.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(along)).withColumn("start", F.col("end") - F.col("length"))
+    placed = parts.withColumns({
+        "end": F.sum(F.col("gap") + F.col("length")).over(along),
+        "value": F.count(F.when(~F.col("continues"), 1)).over(along),
+    }).withColumn("start", F.col("end") - F.col("length"))
     scoped = placed.where(F.col("counts") | F.col("kind").isNull()).withColumn(
         "scope", F.count(F.when(F.col("kind") == "break", 1)).over(Window.partitionBy("_row").orderBy("start"))
     )
-    near = Window.partitionBy("_row", "scope").orderBy("start").rangeBetween(-reach, reach)
+    pieces = Window.partitionBy("_row", "scope", "kind", "value")
+    whole = scoped.withColumns({"first": F.min("start").over(pieces), "last": F.max("end").over(pieces)})
+    in_scope = Window.partitionBy("_row", "scope")
+    so_far = in_scope.orderBy("first").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    from_here = in_scope.orderBy(F.desc("first")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
 
     def has(role: str) -> Column:
-        return F.coalesce(F.max(F.col("kind").isin([k for k, r in ROLES.items() if r == role])).over(near), F.lit(False))
+        plays = F.col("kind").isin([k for k, r in ROLES.items() if r == role])
+        before = F.max(F.when(plays, F.col("last"))).over(so_far) >= F.col("first") - reach
+        after = F.min(F.when(plays, F.col("first"))).over(from_here) <= F.col("last") + reach
+        return F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))
 
-    linked = scoped.withColumns({"by_identifier": has("identifier"), "by_unlock": has("unlock"), "by_endpoint": has("endpoint")})
+    linked = whole.withColumns({"by_identifier": has("identifier"), "by_unlock": has("unlock"), "by_endpoint": has("endpoint")})
     kind = F.col("kind")
     reported = (
         kind.isin(*STRONG)
