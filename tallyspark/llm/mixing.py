@@ -69,9 +69,13 @@ def plan_mix(sized: DataFrame, weights: tuple[int, ...], max_epochs: float = 3)
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     filled = fill_targets(cut_lineage(cycled_weights(sizes, weights)), max_epochs)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    plan = filled.withColumn("epochs", epochs.cast("int")).withColumns({
+    rest = F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long")
+    # A fraction that rounds up to the whole source is one more repetition.
+    full = (F.col("source_size") > 0) & (F.col("rest") == F.col("source_size"))
+    plan = filled.withColumn("epochs", epochs.cast("int")).withColumn("rest", rest).withColumns({
         "last_ticket": F.lit(0).cast("long"),
-        "rest": F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long"),
+        "epochs": F.col("epochs") + F.when(full, 1).otherwise(0),
+        "rest": F.when(full, 0).otherwise(F.col("rest")).cast("long"),
         "at_last": F.col("source_size"),
     })
     for digit in reversed(range(_DIGITS)):

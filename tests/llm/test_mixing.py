@@ -52,6 +52,13 @@ def test_targets_are_met(spark, odd_texts):
     assert all(words[s] == taken[s] for s in by_source)
 
 
+def test_a_fraction_that_rounds_up_keeps_its_source(spark):
+    docs = make_docs(spark, ["two words", "three more words"], sources=["a", "b"])
+    got = {r.doc_id: r for r in mix_sizes(docs).collect()}
+    assert [(got[i].source_size, got[i].taken) for i in (0, 1)] == [(2, 4), (3, 1)]
+    assert {r.source for r in mix_documents(docs).collect()} == {"a", "b"}
+
+
 def test_repeated_and_missing_documents(spark):
     docs = make_docs(spark, ["same words here"] * 6 + [None], ids=[1] * 7, sources=["a"] * 3 + ["b"] * 4)
     assert sum(r.taken for r in mix_sizes(docs).collect()) == pytest.approx(18, abs=6)
