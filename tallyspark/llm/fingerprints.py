@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyspark.llm.adjacency import with_tiles
 from tallyspark.llm.common import whole_text
 
-SLOTS = 32
+SLOTS = 128  # a similarity of 0.8 is estimated with a standard error of 0.035
 PARTITIONS_PER_SHUFFLE = 4  # the words of a task's texts should fit in its memory
 _VALUE_SCALE = 1 << 34  # fixed-point value in the high bits, sampled word in the low ones
 _WORD_BITS = 23

@@ -26,7 +26,7 @@ def test_collision_rate_is_the_weighted_similarity(spark):
     left, right = (weighted_signatures(df, ["id"], side).withColumnRenamed("signature", side) for side in "ab")
     got = {r.id: r.near for r in left.join(right, "id").select("id", likeness(F.col("a"), F.col("b")).alias("near")).collect()}
     errors = [got[i] - jaccard(a, b) for i, a, b in pairs]
-    assert abs(mean(errors)) < 0.02 and mean(map(abs, errors)) < 0.08
+    assert abs(mean(errors)) < 0.02 and mean(map(abs, errors)) < 0.04
 
 
 def test_edited_copies_borrow_from_the_next_document(spark, odd_texts):
