@@ -32,16 +32,22 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 UNSEEN = set("head title script style noscript template iframe object svg canvas audio video".split())
 ASIDE = set("nav footer aside form button select textarea dialog menu".split())
-# Words in class, id or role that mark an element as something beside the article.
-ASIDE_WORDS = set(
+# Whole names in class, id or role that mark an element as something beside the article.
+ASIDE_NAMES = set(
     "ad ads advert adverts advertisement advertisements advertising sponsor sponsored promo promotion sidebar nav navbar "
     "navigation menu breadcrumb breadcrumbs cookie cookies consent gdpr notice notices alert banner popup modal overlay "
     "newsletter subscribe signup login search comment comments disqus reply replies respond footer contentinfo "
-    "complementary share sharing social related recommended widget toolbar pagination pager copyright masthead skip".split()
+    "complementary share sharing social related recommended widget toolbar pagination pager copyright masthead skip "
+    "ad-banner ad-container ad-slot ad-unit comment-list comments-area comments-section cookie-banner cookie-consent cookie-notice "
+    "main-menu main-nav nav-menu related-articles related-posts share-buttons sharing-buttons site-footer page-footer site-nav "
+    "skip-link social-links social-share".split()
 )
 PARSED_WHOLE = {"html", "body", "article", "main"}
+HEADER_NAMES = {"header", "site-header", "page-header"}
 MAIN, OTHER, BESIDE = "main", "other", "beside"
-_WORDS = re.compile(r"[a-z]+")
+WRAPPED = "wrapped"  # an article inside something marked as beside it: the main one if the page has no other
+# An article in one of these is a comment or a teaser.
+NO_WRAPPERS = {"article", "main", "nav", "aside", "footer", "dialog", "menu"}
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -82,21 +88,25 @@ class _Lines(HTMLParser):
         if tag in VOID:
             return
         role = self.open[-1][1]
-        if role is not None and role != BESIDE:
+        if role == BESIDE and tag in ("article", "main") and NO_WRAPPERS.isdisjoint(t for t, _ in self.open):
+            role = WRAPPED
+        elif role is not None and role != BESIDE:
             if tag in UNSEEN:
                 role = None
             elif tag in ("article", "main"):
-                role = MAIN
-            elif tag in ASIDE or (tag == "header" and role != MAIN):
+                role = WRAPPED if role == WRAPPED else MAIN
+            elif tag in ASIDE or (tag == "header" and role == OTHER):
                 role = BESIDE
             elif attrs and tag not in PARSED_WHOLE:
                 given = dict(attrs)
-                words = _WORDS.findall(" ".join(given.get(a) or "" for a in ("class", "id", "role")).lower())
+                # The id of a heading is made from its words.
+                named = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+                names = " ".join(given.get(a) or "" for a in named).lower().replace("_", "-").split()
                 if "hidden" in given or _HIDDEN.search((given.get("style") or "").lower()):
                     role = None
-                elif not ASIDE_WORDS.isdisjoint(words) or ("header" in words and role != MAIN):
+                elif not ASIDE_NAMES.isdisjoint(names) or (role == OTHER and not HEADER_NAMES.isdisjoint(names)):
                     role = BESIDE
-                elif given.get("role") in ("main", "article"):
+                elif given.get("role") in ("main", "article") and role != WRAPPED:
                     role = MAIN
         elif tag in UNSEEN:
             role = None
@@ -123,7 +133,8 @@ def page_lines(html: str) -> list[tuple[str, str]]:
     parser.feed(html)
     parser.close()
     parser.flush()
-    return parser.lines
+    wrapped = BESIDE if any(role == MAIN for role, _ in parser.lines) else MAIN
+    return [(wrapped if role == WRAPPED else role, text) for role, text in parser.lines]
 
 
 def shared_lines(own: list[int], other: list[int]) -> set[int]:

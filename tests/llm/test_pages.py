@@ -33,6 +33,17 @@ def test_markup_decides_what_is_seen():
     assert page_lines("<p>open <b>a < b &am") == [("other", "open a < b &am")]
 
 
+def test_names_are_matched_whole_and_articles_outlast_their_wrappers():
+    def main(html: str) -> list[str]:
+        return [text for role, text in page_lines(html) if role == "main"]
+
+    parts = "<h2 id='search-results'>Results</h2><section id='related-work'><p>Work</p></section><div class='related-posts'>More</div>"
+    assert main(f"<div class='layout has-sidebar'><article>{parts}</article></div>") == ["Results", "Work"]
+    assert main("<div class='widget'><div>Menu</div><article><p>Body</p></article></div>") == ["Body"]
+    assert main("<article>Body</article><div class='related'><article>Teaser</article></div>") == ["Body"]
+    assert main("<article>Body<div id='comments'><article>First!</article></div></article>") == ["Body"]
+
+
 def test_neighbours_tell_what_a_site_repeats(spark):
     def page(n: int, host: str, text: str) -> tuple:
         return n, f"http://{host}/x/{n}", f"<div>Home</div><div>Welcome</div><div>{text}</div><div>All rights</div>"
