@@ -38,18 +38,77 @@ class Notice:
     mandatory: tuple[str, ...]
 
 
-# Opening notices of common licences and the phrases that tell them apart.
+def _notice_words(text: str) -> list[str]:
+    return [w for w in re.split(SEPARATORS, text.lower()) if w]
+
+
+def _named(label: str, names: tuple[str, ...], *versions: str) -> tuple[Notice, ...]:
+    """The ways to write a licence's name with its version, whatever sentence they stand in."""
+    texts = [form for n in names for v in versions for form in (f"{n} version {v}", f"{n} v{v}", f"{n} v {v}", f"{n} {v}", f"version {v} of the {n}")]
+    return tuple(Notice(label, t, (" ".join(_notice_words(t)),)) for t in (texts if versions else names))
+
+
+def _gnu_header(label: str, name: str, version: str) -> Notice:
+    """The header that the GNU licences ask for at the start of each source file."""
+    return Notice(
+        label,
+        f"you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation, "
+        f"either version {version} of the License, or (at your option) any later version",
+        (f"{name.lower()} as published by the free software foundation", f"version {' '.join(_notice_words(version))} of the license"),
+    )
+
+
+def _creative_commons(kind: str, long_kind: str) -> tuple[Notice, ...]:
+    names = (f"CC {kind}", f"Creative Commons {long_kind}")
+    return tuple(
+        Notice(f"cc-{kind.lower()}-{v}", f"{n} {v}", (" ".join(_notice_words(f"{n} {v}")),)) for v in ("2.0", "2.5", "3.0", "4.0") for n in names
+    )
+
+
+# Names, file headers and opening passages of common licences, with the phrases that tell them apart.
+# The full text of a licence starts with its name and version or with one of the passages.
 NOTICES = (
-    Notice("apache-2.0", "Licensed under the Apache License, Version 2.0", ("apache license version 2 0",)),
-    Notice("gpl-3.0", "This work is licensed under the GNU General Public License, version 3", ("gnu general public license version 3",)),
-    Notice("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", ("cc by nc 4 0",)),
-    Notice("mit", "Released under the MIT License", ("mit license",)),
+    *_named("gpl-2.0", ("GNU General Public License", "GPL"), "2"),
+    *_named("gpl-3.0", ("GNU General Public License", "GPL"), "3"),
+    *_named("lgpl-2.1", ("GNU Lesser General Public License", "LGPL"), "2.1"),
+    *_named("lgpl-3.0", ("GNU Lesser General Public License", "LGPL"), "3"),
+    *_named("agpl-3.0", ("GNU Affero General Public License", "AGPL"), "3"),
+    *_named("gpl-2.0", ("GPLv2",)),
+    *_named("gpl-3.0", ("GPLv3",)),
+    *_named("lgpl-2.1", ("LGPLv2.1",)),
+    *_named("lgpl-3.0", ("LGPLv3",)),
+    *_named("agpl-3.0", ("AGPLv3",)),
+    _gnu_header("gpl-2.0", "GNU General Public License", "2"),
+    _gnu_header("gpl-3.0", "GNU General Public License", "3"),
+    _gnu_header("lgpl-2.1", "GNU Lesser General Public License", "2.1"),
+    _gnu_header("lgpl-3.0", "GNU Lesser General Public License", "3"),
+    _gnu_header("agpl-3.0", "GNU Affero General Public License", "3"),
+    *_named("apache-2.0", ("Apache License", "Apache"), "2.0"),
+    *_named("mpl-1.1", ("Mozilla Public License", "MPL"), "1.1"),
+    *_named("mpl-2.0", ("Mozilla Public License", "MPL"), "2.0"),
+    *_named("epl-2.0", ("Eclipse Public License", "EPL"), "2.0"),
+    *_creative_commons("BY", "Attribution"),
+    *_creative_commons("BY-SA", "Attribution-ShareAlike"),
+    *_creative_commons("BY-NC", "Attribution-NonCommercial"),
+    *_creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    *_named("cc0-1.0", ("CC0 1.0", "CC0 Public Domain Dedication", "Creative Commons Zero")),
+    *_named("mit", ("MIT License", "License: MIT")),
+    *_named("isc", ("ISC License", "License: ISC")),
+    *_named("bsd", ("BSD License", "BSD 2-Clause", "BSD 3-Clause", "2-Clause BSD", "3-Clause BSD")),
     Notice(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the Software), to deal in the Software without restriction",
         ("permission is hereby granted free of charge", "without restriction"),
     ),
+    Notice(
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies",
+        ("for any purpose with or without fee is hereby granted", "this permission notice appear in all copies"),
+    ),
     Notice(
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -57,19 +116,15 @@ NOTICES = (
         ("redistribution and use in source and binary forms",),
     ),
     Notice(
-        "mpl-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-        ("mozilla public license v 2 0",),
+        "unlicense",
+        "This is free and unencumbered software released into the public domain",
+        ("free and unencumbered software released into the public domain",),
     ),
 )
 RARE_WORDS = 8  # per notice
 LEAST_SHARE = 0.7  # of a notice's rare weight
 
 
-def _notice_words(text: str) -> list[str]:
-    return [w for w in re.split(SEPARATORS, text.lower()) if w]
-
-
 def rare_word_index(spark: SparkSession, notices: tuple[Notice, ...] = NOTICES, rare_words: int = RARE_WORDS) -> DataFrame:
     """Postings ``word, notice, position, weight`` of each notice's rarest words.
 
@@ -133,7 +188,7 @@ def scan_licenses(
         .withColumn("_line", F.concat(F.lit(" "), words, F.lit(" ")))
         .withColumn("_named", F.when(line.rlike("(?i) (?:" + "|".join(PHRASES) + ") "), named(PHRASES)))
         .withColumn("_pieces", F.when(F.col("_named").isNotNull(), F.split(line, any_phrase, -1)))
-        .withColumn("_quoted", quoted)
+        .withColumn("_quoted", F.when(line.rlike(_any_opening(notices)), quoted).otherwise(F.array().cast("array<int>")))
         .select(
             "_row",
             F.struct(
@@ -182,6 +237,13 @@ def scan_licenses(
     )
 
 
+def _any_opening(notices: tuple[Notice, ...]) -> str:
+    """A pattern that every text with some notice's mandatory phrases matches, to pass over the others quickly."""
+    if not all(n.mandatory for n in notices):
+        return ""
+    return "(?i) (?:" + "|".join(sorted({" ".join(n.mandatory[0].split()[:2]) for n in notices})) + ")"
+
+
 def _all_found(line: Column, phrases: tuple[str, ...]) -> Column:
     found = F.lit(True)
     for phrase in phrases:

@@ -27,6 +27,31 @@ def test_phrases_and_their_places(spark, odd_texts):
         assert (r.n_words, r.n_phrases, r.first_word, r.last_word, r.phrase_labels) == expected(text), text and text[:40]
 
 
+def test_notices_in_other_words(spark):
+    header = (
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the {} as published by\n"
+        "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version."
+    )
+    wanted = {
+        "Released under the GNU General Public License, version 3": "gpl-3.0",
+        "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc.": "gpl-3.0",
+        "You may copy it under version 2 of the GNU General Public License.": "gpl-2.0",
+        header.format("GNU General Public License", "3"): "gpl-3.0",
+        header.format("GNU Lesser General Public License", "2.1"): "lgpl-2.1",
+        header.format("GNU Affero General Public License", "3"): "agpl-3.0",
+        "SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "CC0 1.0 Universal": "cc0-1.0",
+        "Text is available under the Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa-4.0",
+        "Photos: CC BY-SA 3.0": "cc-by-sa-3.0",
+        "This code is covered by the Mozilla Public License, version 2.0.": "mpl-2.0",
+        "The general public needs no license, version 3 or not": None,
+    }
+    got = {r.doc_id: r.notice_labels for r in scan_licenses(make_docs(spark, list(wanted)), ["doc_id"]).collect()}
+    assert [got[i] for i in range(len(wanted))] == [[label] if label else [] for label in wanted.values()]
+
+
 def test_notices_need_their_rare_words_in_place_and_their_phrases(spark):
     grant = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
