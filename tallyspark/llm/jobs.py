@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bytebpe, fingerprints, htmltext, licenses, mixing, quality, secrets, simhash, tokencount
+from tallyspark.llm import bytebpe, contentsort, fingerprints, htmltext, licenses, mixing, quality, secrets, simhash, tokencount
 from tallyspark.llm.common import read_corpus
 from tallyspark.operators.lineage import checkpoint_dir
 
@@ -118,3 +118,9 @@ def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of each web page."""
     extracted = htmltext.extract_main_text(read_corpus(spark, base_dir, "pages"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which document stays of each group with identical texts: the one with the largest id."""
+    groups = contentsort.duplicate_groups(read_corpus(spark, base_dir, "documents"), keep_largest=True)
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
