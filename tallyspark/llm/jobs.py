@@ -14,9 +14,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bytebpe, contentsort, fingerprints, htmltext, licenses, mixing, quality, secrets, simhash, tokencount
+from tallyspark.llm import bytebpe, contentsort, filteraudit, fingerprints, htmltext, licenses, mixing, quality, secrets, simhash, tokencount
 from tallyspark.llm.common import read_corpus
 from tallyspark.operators.lineage import checkpoint_dir
+from tallyspark.sources.tables import table_path
 
 CONTEXT_TOKENS = 512
 
@@ -124,3 +125,8 @@ def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which document stays of each group with identical texts: the one with the largest id."""
     groups = contentsort.duplicate_groups(read_corpus(spark, base_dir, "documents"), keep_largest=True)
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove of each source's documents in every order."""
+    return filteraudit.audit_filters(spark, table_path(base_dir, "documents"), read_corpus(spark, base_dir, "labels"))
