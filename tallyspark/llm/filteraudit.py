@@ -11,6 +11,7 @@ it was in and put where repeats belong. New files update the same counts later.
 from __future__ import annotations
 
 import itertools
+import json
 import re
 import uuid
 from collections import Counter
@@ -128,7 +129,7 @@ def update_counts(
 ) -> DataFrame:
     """Count the documents of all files not read before, and return all counts so far.
 
-    ``docs_path`` holds Parquet files with ``doc_id, text, source``; ``labels`` has
+    ``docs_path`` is a Parquet file or a folder of them, with ``doc_id, text, source``; ``labels`` has
     ``doc_id, quality, toxic``. Progress, state and counts live in ``folder``, so a run
     that was interrupted goes on where it stopped. ``texts``, the expected number of
     texts, sets how finely state is split and must stay the same for a folder. Returns
@@ -141,8 +142,10 @@ def update_counts(
         F.max(F.when(F.col("toxic") == 1, TOXIC).otherwise(0)).alias("_toxic"),
     )
     stream = spark.readStream.schema(spark.read.parquet(docs_path).schema).option("maxFilesPerTrigger", files_per_batch)
+    folder_of_docs, _, name = docs_path.rpartition("/")
+    pattern = f"{folder_of_docs}/{{{name}}}"  # streams take a plain path for a folder, but a pattern may name a file
     text = whole_text("text")
-    rows = stream.parquet(docs_path).select(
+    rows = stream.parquet(pattern).select(
         F.unhex(F.sha2(text, 256)).alias("digest"), "doc_id", F.coalesce("source", F.lit("")).alias("part"), judge(text).alias("code")
     )
     code = F.col("code") + F.coalesce("_good", F.lit(0)) + F.coalesce("_toxic", F.lit(0))
@@ -180,13 +183,13 @@ def order_effects(counts: DataFrame) -> DataFrame:
     for order in itertools.permutations(range(5)):
         for step, own in enumerate(order):
             before = sum(FILTERS[i] for i in order[:step])
-            places.setdefault((FILTERS[own], before), []).append(("".join(LETTERS[i] for i in order), step + 1))
+            places.setdefault((FILTERS[own], before), []).append({"filter_order": "".join(LETTERS[i] for i in order), "step": step + 1})
 
-    def constant(values: list[tuple], *names: str) -> Column:
-        return F.array(*[F.struct(*[F.lit(v).alias(n) for v, n in zip(value, names, strict=True)]) for value in values])
+    def constant(value: list, kind: str) -> Column:
+        return F.from_json(F.lit(json.dumps(value)), kind)
 
-    case = constant(list(places), "own", "before")
-    cases = counts.select("part", "code", "n", F.explode(case).alias("case")).select("part", "code", "n", "case.*")
+    case = constant([{"own": own, "before": before} for own, before in places], "array<struct<own:int,before:int>>")
+    cases = counts.select("part", "code", "n", F.posexplode(case).alias("number", "case")).select("part", "code", "n", "number", "case.*")
     failed = F.col("code").bitwiseAND(sum(FILTERS))
     fails = F.col("code").bitwiseAND(F.col("own")) > 0
     reached = F.col("code").bitwiseAND(F.col("before")) == 0
@@ -195,7 +198,7 @@ def order_effects(counts: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col(n) if isinstance(n, str) else n).otherwise(0)).cast("long")
 
     removed = fails & reached
-    sums = cases.groupBy("part", "own", "before").agg(
+    sums = cases.groupBy("part", "number").agg(
         total(~fails & reached).alias("kept"),
         total(removed).alias("removed"),
         total(fails & ~reached).alias("redundant"),
@@ -204,8 +207,7 @@ def order_effects(counts: DataFrame) -> DataFrame:
         total(removed & (F.col("code").bitwiseAND(TOXIC) > 0)).alias("toxic_lost"),
         total(fails, F.expr("n * 120 div greatest(bit_count(code & 31), 1)")).alias("shapley"),
     )
-    listed = F.create_map(*itertools.chain(*[(F.lit(own * 32 + before), constant(p, "filter_order", "step")) for (own, before), p in places.items()]))
-    steps = F.explode(listed[F.col("own") * 32 + F.col("before")])
+    steps = F.explode(F.get(constant(list(places.values()), "array<array<struct<filter_order:string,step:int>>>"), F.col("number")))
     return sums.withColumn("at", steps).select(
         "part", "at.filter_order", "at.step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"
     )
