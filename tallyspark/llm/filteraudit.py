@@ -41,7 +41,11 @@ CAPITAL_LETTERS = bytes(range(ord("A"), ord("Z") + 1))
 
 TEXTS_PER_GROUP = 64  # texts whose state is read and written together
 TEXTS_AT_ONCE = 50_000
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# State may outgrow memory; its many small stores shouldn't reserve disk space in advance.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def failed_filters(text: str) -> int:
@@ -161,12 +165,14 @@ def update_counts(
         sums.write.mode("overwrite").parquet(f"{folder}/counts/batch={batch_id}")
 
     writer = changes.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", f"{folder}/progress")
-    former = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)  # state may outgrow memory
+    former = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         query = writer.trigger(availableNow=True).start()
     finally:
-        spark.conf.set(STATE_STORE, former)
+        for name, value in former.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
     stored = spark.read.schema("part string, code int, change long, batch long").parquet(f"{folder}/counts")
     return stored.groupBy("part", "code").agg(F.sum("change").alias("n")).where(F.col("n") != 0)
