@@ -8,7 +8,11 @@ in a slot with a probability equal to their generalised Jaccard similarity,
 sum(min(weights)) / sum(max(weights)).
 
 With r, c ~ Gamma(2, 1) and b ~ U(0, 1), a word of weight w has
-t = floor(ln w / r + b) and the value c * exp(-r * (t - b + 1)).
+t = floor(ln w / r + b) and the value c * exp(-r * (t - b + 1)). The gamma variables
+are drawn as sums of exponential ones: c = x + y and r = ln(c / x) + e with b = e / r.
+They have the same distribution, but a word that occurs once, as most do, has the
+value x, so its hash ranks it without any logarithm. Values of the most common words
+that occur more often are looked up in a small table.
 """
 
 from __future__ import annotations
@@ -20,43 +24,84 @@ from tallyspark.llm.adjacency import with_tiles
 from tallyspark.llm.common import whole_text
 
 SLOTS = 128  # a similarity of 0.8 is estimated with a standard error of 0.035
+SLOTS_AT_ONCE = 64  # Spark compiles aggregates of up to a hundred columns
 PARTITIONS_PER_SHUFFLE = 4  # the words of a task's texts should fit in its memory
-_VALUE_SCALE = 1 << 34  # fixed-point value in the high bits, sampled word in the low ones
-_WORD_BITS = 23
-
-
-def _uniform(bits: Column, part: int) -> Column:
-    """The 16-bit part of a hash as a number strictly between 0 and 1."""
-    return (F.shiftrightunsigned(bits, 16 * part).bitwiseAND(0xFFFF) + 0.5) / 65536
+SAMPLE_TEXTS = 5_000  # where common words are looked for; they change the speed, not the result
+COMMON_WORDS = 8_192
+_RANGE = float(1 << 64)
+
+
+def _draw(slot: Column) -> Column:
+    """Rank of a word, ``_hash`` occurring ``_n`` times, in a slot: a long that rises with its value."""
+    first, second = F.xxhash64("_hash", slot), F.xxhash64("_hash", -1 - slot)
+    n = F.col("_n")
+    below = first / _RANGE + 0.5
+    u, v = [(half + 0.5) / (1 << 32) for half in (second.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(second, 32))]
+    x, y, e = -F.log1p(-below), -F.ln(u), -F.ln(v)
+    r = F.log1p(y / x) + e
+    t = F.floor((F.ln(n) + e) / r)
+    value = (x + y) * F.exp(e - r * (t + 1))
+    # t is 0 if y > (n - 1) * x, which can be told before taking logarithms.
+    unchanged = u < F.when(n == 2, 1 - below).otherwise(F.pow(1 - below, n - 1))
+    return F.when(n == 1, first).when(unchanged, first).otherwise(((-F.expm1(-value) - 0.5) * _RANGE).cast("long"))
+
+
+def _word_counts(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
+    """``keys, _hash, _n`` per distinct word; a text without words has one row without a hash."""
+    words = texts.select(*keys, F.explode(F.split(whole_text(text), r"[\x20\x09-\x0D]+")).alias("_word"))
+    hashed = words.select(*keys, F.when(F.col("_word") != "", F.xxhash64("_word")).alias("_hash"))
+    return hashed.groupBy(*keys, "_hash").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def common_draws(texts: DataFrame, text: str = "text", slots: int = SLOTS) -> DataFrame:
+    """Ranks in all slots of the most common words that occur several times in a text.
+
+    They are looked for in a sample of about ``SAMPLE_TEXTS`` texts; at most
+    ``COMMON_WORDS`` rows of ``_common, _times, _draws``.
+    """
+    share = min(1.0, SAMPLE_TEXTS / max(1, texts.count()))
+    sample = texts.select(text).sample(share, seed=1).withColumn("_row", F.monotonically_increasing_id())
+    repeated = _word_counts(sample, ["_row"], text).where((F.col("_n") > 1) & F.col("_hash").isNotNull())
+    often = repeated.groupBy("_hash", "_n").agg(F.count(F.lit(1)).alias("_texts"))
+    top = often.orderBy(F.desc("_texts"), "_hash", "_n").limit(COMMON_WORDS)
+    return top.select(
+        F.col("_hash").alias("_common"), F.col("_n").alias("_times"), F.transform(F.sequence(F.lit(0), F.lit(slots - 1)), _draw).alias("_draws")
+    )
 
 
-def weighted_signatures(texts: DataFrame, keys: list[str], text: str = "text", slots: int = SLOTS) -> DataFrame:
+def weighted_signatures(
+    texts: DataFrame, keys: list[str], text: str = "text", slots: int = SLOTS, common: DataFrame | None = None
+) -> DataFrame:
     """Signature of each text: ``keys`` and ``signature``, an array of ``slots`` integers.
 
     ``keys`` must identify a row of ``texts``. Rows already partitioned by some
     of the keys are not shuffled again. A text without words has a signature of
-    -1 in every slot; a missing text counts as empty.
+    -1 in every slot; a missing text counts as empty. ``common`` may hold the ranks
+    from ``common_draws``, which saves time and changes nothing.
     """
-    words = texts.select(
-        *keys, F.explode(F.split(whole_text(text), r"[\x20\x09-\x0D]+")).alias("_word")
-    ).select(*keys, F.when(F.col("_word") != "", F.xxhash64("_word")).alias("_hash"))
-    weighted = words.groupBy(*keys, "_hash").agg(F.ln(F.count(F.lit(1))).alias("_log_weight"))
-
-    def smallest(slot: int) -> Column:
-        # Two slots share a hash for c. All of it stays inside the aggregate, which Spark compiles slot by slot.
-        bits, more, half = F.xxhash64("_hash", F.lit(slot)), F.xxhash64("_hash", F.lit(-1 - slot // 2)), 2 * (slot % 2)
-        b = _uniform(bits, 2)
-        r = -F.ln(_uniform(bits, 0) * _uniform(bits, 1))
-        c = -F.ln(_uniform(more, half) * _uniform(more, half + 1))
-        t = F.floor(F.col("_log_weight") / r + b)
-        value = (c * F.exp(-r * (t - b + 1)) * _VALUE_SCALE).cast("long")
-        word = F.xxhash64("_hash", t).bitwiseAND((1 << _WORD_BITS) - 1)
-        return F.min(F.when(F.col("_hash").isNotNull(), F.shiftleft(value, _WORD_BITS).bitwiseOR(word))).alias(f"_s{slot}")
-
-    signature = F.array(
-        *[F.coalesce(F.col(f"_s{s}").bitwiseAND((1 << _WORD_BITS) - 1), F.lit(-1)).cast("int") for s in range(slots)]
-    )
-    return weighted.groupBy(*keys).agg(*[smallest(s) for s in range(slots)]).select(*keys, signature.alias("signature"))
+    counts = _word_counts(texts, keys, text)
+    if common is None:
+        counts = counts.withColumn("_draws", F.lit(None).cast("array<bigint>"))
+    else:
+        known = (F.col("_hash") == F.col("_common")) & (F.col("_n") == F.col("_times"))
+        counts = counts.join(F.broadcast(common), known, "left")
+    size = min(slots, SLOTS_AT_ONCE)
+    firsts = list(range(0, slots, size))
+    rows = counts.withColumn("_from", F.explode(F.array(*map(F.lit, firsts))))
+
+    def least(place: int) -> Column:
+        slot = F.col("_from") + place
+        rank = F.when(F.col("_n") == 1, F.xxhash64("_hash", slot)).when(F.col("_draws").isNotNull(), F.get("_draws", slot)).otherwise(_draw(slot))
+        return F.min(F.when(F.col("_hash").isNotNull(), rank)).alias(f"_s{place}")
+
+    drawn = rows.groupBy(*keys, "_from").agg(*[least(place) for place in range(size)])
+    # The least rank itself tells which word was drawn, with which t; its hash takes less room.
+    mark = F.array(*[
+        F.when(F.col(f"_s{p}").isNull(), -1).otherwise(F.xxhash64(f"_s{p}").bitwiseAND(0x7FFFFF)).cast("int") for p in range(size)
+    ])
+    parts = drawn.select(*keys, "_from", mark.alias("_part"))
+    joined = F.flatten(F.array(*[F.max(F.when(F.col("_from") == first, F.col("_part"))) for first in firsts]))
+    return parts.groupBy(*keys).agg(F.slice(joined, 1, slots).alias("signature"))
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -92,7 +137,7 @@ def edited_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     both = ordered.select(
         "_tile", "_place", F.posexplode(F.array_compact(F.array("_text", edited))).alias("_version", "_text")
     )
-    signed = weighted_signatures(both, ["_tile", "_place", "_version"], "_text")
+    signed = weighted_signatures(both, ["_tile", "_place", "_version"], "_text", common=common_draws(docs, text))
     pairs = signed.groupBy("_tile", "_place").agg(
         F.max(F.when(F.col("_version") == 0, F.col("signature"))).alias("signature"),
         F.max(F.when(F.col("_version") == 1, F.col("signature"))).alias("edited_signature"),

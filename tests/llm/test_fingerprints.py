@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter
 from statistics import mean
 
@@ -8,7 +9,7 @@ from llm_support import make_docs, prose
 
 from pyspark.sql import functions as F
 
-from tallyspark.llm.fingerprints import edited_copies, likeness, weighted_signatures
+from tallyspark.llm.fingerprints import common_draws, edited_copies, likeness, weighted_signatures
 
 
 def jaccard(a: str, b: str) -> float:
@@ -29,6 +30,22 @@ def test_collision_rate_is_the_weighted_similarity(spark):
     assert abs(mean(errors)) < 0.02 and mean(map(abs, errors)) < 0.04
 
 
+def test_collision_rate_counts_repeated_words(spark):
+    """Words that occur one to thirty times, with and without the table of common ones."""
+    rng, pairs = random.Random(5), []
+    for i in range(200):
+        a, b = ({w: rng.choice([1, 1, 2, 3, 8, 30]) for w in rng.sample(range(60), 40)} for _ in range(2))
+        b |= {w: n for w, n in a.items() if rng.random() < i / 200}
+        pairs.append((i, *[" ".join(f"{i}w{w}" for w, n in side.items() for _ in range(n)) for side in (a, b)]))
+    df = spark.createDataFrame(pairs, "id long, a string, b string")
+    signed = [weighted_signatures(df, ["id"], side, common=common).withColumnRenamed("signature", side) for side, common in (("a", None), ("b", common_draws(df, "b")))]
+    got = {r.id: r.near for r in signed[0].join(signed[1], "id").select("id", likeness(F.col("a"), F.col("b")).alias("near")).collect()}
+    errors = [got[i] - jaccard(a, b) for i, a, b in pairs]
+    assert abs(mean(errors)) < 0.01 and mean(map(abs, errors)) < 0.04
+    plain = weighted_signatures(df, ["id"], "b").collect()
+    assert {r.id: r.signature for r in plain} == {r.id: r.b for r in signed[1].collect()}
+
+
 def test_edited_copies_borrow_from_the_next_document(spark, odd_texts):
     ids = [3, None, 9, 9, 4, 5, 6, 8, 1, 2, 10]
     docs = make_docs(spark, odd_texts, ids=ids)
