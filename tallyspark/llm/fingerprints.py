@@ -31,9 +31,13 @@ COMMON_WORDS = 8_192
 _RANGE = float(1 << 64)
 
 
-def _draw(slot: Column) -> Column:
-    """Rank of a word, ``_hash`` occurring ``_n`` times, in a slot: a long that rises with its value."""
-    first, second = F.xxhash64("_hash", slot), F.xxhash64("_hash", -1 - slot)
+def _draw(seed: Column, place: Column) -> Column:
+    """Rank of a word occurring ``_n`` times, a long that rises with its value; null without a word.
+
+    ``seed`` mixes the word's hash with the first of the slots handled together, and
+    ``place`` counts from there.
+    """
+    first, second = F.xxhash64(seed, place), F.xxhash64(seed, -1 - place)
     n = F.col("_n")
     below = first / _RANGE + 0.5
     u, v = [(half + 0.5) / (1 << 32) for half in (second.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(second, 32))]
@@ -47,10 +51,10 @@ def _draw(slot: Column) -> Column:
 
 
 def _word_counts(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """``keys, _hash, _n`` per distinct word; a text without words has one row without a hash."""
+    """``keys, _hash, _n`` per distinct word; a text without words has one row with nulls."""
     words = texts.select(*keys, F.explode(F.split(whole_text(text), r"[\x20\x09-\x0D]+")).alias("_word"))
     hashed = words.select(*keys, F.when(F.col("_word") != "", F.xxhash64("_word")).alias("_hash"))
-    return hashed.groupBy(*keys, "_hash").agg(F.count(F.lit(1)).alias("_n"))
+    return hashed.groupBy(*keys, "_hash").agg(F.count("_hash").alias("_n")).replace(0, None, "_n")
 
 
 def common_draws(texts: DataFrame, text: str = "text", slots: int = SLOTS) -> DataFrame:
@@ -61,12 +65,12 @@ def common_draws(texts: DataFrame, text: str = "text", slots: int = SLOTS) -> Da
     """
     share = min(1.0, SAMPLE_TEXTS / max(1, texts.count()))
     sample = texts.select(text).sample(share, seed=1).withColumn("_row", F.monotonically_increasing_id())
-    repeated = _word_counts(sample, ["_row"], text).where((F.col("_n") > 1) & F.col("_hash").isNotNull())
+    repeated = _word_counts(sample, ["_row"], text).where(F.col("_n") > 1)
     often = repeated.groupBy("_hash", "_n").agg(F.count(F.lit(1)).alias("_texts"))
     top = often.orderBy(F.desc("_texts"), "_hash", "_n").limit(COMMON_WORDS)
-    return top.select(
-        F.col("_hash").alias("_common"), F.col("_n").alias("_times"), F.transform(F.sequence(F.lit(0), F.lit(slots - 1)), _draw).alias("_draws")
-    )
+    size = min(slots, SLOTS_AT_ONCE)
+    draws = F.transform(F.sequence(F.lit(0), F.lit(slots - 1)), lambda s: _draw(F.xxhash64("_hash", s - s % size), s % size))
+    return top.select(F.col("_hash").alias("_common"), F.col("_n").alias("_times"), draws.alias("_draws"))
 
 
 def weighted_signatures(
@@ -87,12 +91,13 @@ def weighted_signatures(
         counts = counts.join(F.broadcast(common), known, "left")
     size = min(slots, SLOTS_AT_ONCE)
     firsts = list(range(0, slots, size))
-    rows = counts.withColumn("_from", F.explode(F.array(*map(F.lit, firsts))))
+    rows = counts.withColumn("_from", F.explode(F.array(*map(F.lit, firsts)))).withColumn("_seed", F.xxhash64("_hash", "_from"))
 
     def least(place: int) -> Column:
-        slot = F.col("_from") + place
-        rank = F.when(F.col("_n") == 1, F.xxhash64("_hash", slot)).when(F.col("_draws").isNotNull(), F.get("_draws", slot)).otherwise(_draw(slot))
-        return F.min(F.when(F.col("_hash").isNotNull(), rank)).alias(f"_s{place}")
+        drawn = _draw(F.col("_seed"), F.lit(place))
+        known = F.get("_draws", F.col("_from") + place)
+        rank = F.when(F.col("_n") == 1, F.xxhash64("_seed", F.lit(place))).when(F.col("_draws").isNotNull(), known).otherwise(drawn)
+        return F.min(rank).alias(f"_s{place}")
 
     drawn = rows.groupBy(*keys, "_from").agg(*[least(place) for place in range(size)])
     # The least rank itself tells which word was drawn, with which t; its hash takes less room.
