@@ -96,7 +96,9 @@ def plan_mix(sized: DataFrame, weights: tuple[int, ...], max_epochs: float = 3)
         # A source without words has no boundary; nothing of it is taken.
         plan = cut_lineage(found.unionByName(plan.where(F.col("source_size") == 0).select(found.columns)))
     part = F.when(F.col("at_last") > 0, F.col("rest") / F.col("at_last")).otherwise(0.0)
-    return plan.select("source", "source_size", "target", "epochs", "last_ticket", part.alias("part"))
+    # Whether the document at the boundary is all that the mix takes of its source.
+    alone = (F.col("epochs") == 0) & (F.col("rest") > 0) & (F.col("rest") == F.round("target"))
+    return plan.select("source", "source_size", "target", "epochs", "last_ticket", part.alias("part"), alone.alias("alone"))
 
 
 def apply_mix(sized: DataFrame, plan: DataFrame) -> DataFrame:
@@ -127,19 +129,14 @@ def mix_sizes(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_epochs:
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_epochs: float = 3, seed: int = SEED) -> DataFrame:
     """The mixed corpus itself: ``docs`` with rows repeated or left out.
 
-    A document at the boundary of its source's fraction is repeated up to the
-    last word taken, so the total meets the target. Columns stay as they are,
-    except that ``n_chars`` follows a shortened text where the column exists.
+    Documents stay whole. The one at the boundary of its source's fraction comes once
+    more or not, whichever is nearer to the target, but a source never vanishes from the
+    mix for that. All columns stay as they are.
     """
     row = docs.select(F.struct(*docs.columns).alias("_doc"), "doc_id", "source", "text")
     sized = row.select("_doc", "source", n_words().alias("size"), ticket(seed=seed).alias("ticket"))
     plan = plan_mix(cut_lineage(sized.drop("_doc")), weights, max_epochs)
-    mixed = apply_mix(sized, plan)
-    whole_again = (F.col("extra") == F.col("size")) & (F.col("ticket") < F.col("last_ticket"))
-    copies = F.col("epochs") + F.when(whole_again | (F.col("extra") > 0), 1).otherwise(0)
-    repeated = mixed.where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-    opening = F.array_join(F.slice(F.regexp_extract_all(F.col("_doc.text"), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), F.lit(1), F.col("extra").cast("int")), "")
-    cut = (F.col("_copy") > F.col("epochs")) & (F.col("extra") < F.col("size"))
-    text = F.when(cut, opening).otherwise(F.col("_doc.text"))
-    changed = {"text": text} | ({"n_chars": F.when(cut, F.length(opening)).otherwise(F.col("_doc.n_chars"))} if "n_chars" in docs.columns else {})
-    return repeated.select(*[changed.get(c, F.col("_doc").getField(c)).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
+    at_boundary = (F.col("ticket") == F.col("last_ticket")) & ((F.col("part") >= 0.5) | F.col("alone"))
+    copies = F.col("epochs") + F.when((F.col("ticket") < F.col("last_ticket")) | at_boundary, 1).otherwise(0)
+    mixed = join_per_group(sized, plan, ["source"]).where(copies > 0)
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).select("_doc.*")

@@ -35,7 +35,8 @@ SCOPE_BREAK = r"\n[\x20\t\r]*\n"
 ROLES = {"access": "identifier", "assign": "unlock", "hex": "unlock", "identifier": "identifier", "unlock": "unlock", "endpoint": "endpoint"}
 REACH = 300
 # What may stand between two pieces of one value: line ends, written out or escaped, quotes, and the opening line of a key.
-PIECE_BREAK = r"""^(?:[A-Z\x20]*-----)?(?:\\[nrt]?|[\s"'+])*$"""
+# The possessive repetition keeps long runs of blanks off the stack.
+PIECE_BREAK = r"""^(?:[A-Z\x20]*+-----)?+(?:\\[nrt]?|[\s"'+])*+$"""
 _PART = "struct<kind:string,nth:int,gap:int,length:int,counts:boolean,continues:boolean>"
 
 
@@ -58,10 +59,10 @@ def _matches(text: Column, kind: str, pattern: str, group: int = 0, least: int =
     return F.when(text.rlike(pattern), F.filter(found, lambda m: m["length"].isNotNull()))
 
 
-def find_credentials(docs: DataFrame, text: str = "text", keep: list[str] | None = None, reach: int = REACH) -> DataFrame:
-    """The columns ``keep`` (all by default) and ``spans`` for every row of ``docs``.
+def find_credentials(docs: DataFrame, text: str = "text", keep: list[str] | None = None, reach: int = REACH, out: str = "spans") -> DataFrame:
+    """The columns ``keep`` (all by default) and ``out`` for every row of ``docs``.
 
-    ``spans`` is an array of (start, rank, end, kind), sorted by start and then
+    ``out`` is an array of (start, rank, end, kind), sorted by start and then
     by the order of ``KINDS``; positions count code points and the end is
     exclusive. A weak identifier needs something that unlocks it with at most
     ``reach`` characters between them, a weak unlocking string an identifier or
@@ -118,7 +119,7 @@ def find_credentials(docs: DataFrame, text: str = "text", keep: list[str] | None
     return (
         linked.groupBy("_row")
         .agg(F.first("keep", ignorenulls=True).alias("_keep"), F.sort_array(F.collect_list(F.when(reported, span))).alias("_spans"))
-        .select("_keep.*", F.col("_spans").alias("spans"))
+        .select("_keep.*", F.col("_spans").alias(out))
     )
 
 

@@ -210,6 +210,7 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Da
     kept = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("mark")).alias("_lone")).agg(F.min(order).alias("_kept"))
     kept = kept.select(F.col("_kept.doc_id").alias("_kept_id"), F.col("_kept.row_hash").alias("_kept_hash"))
     row_hash = F.xxhash64("doc_id", whole_text("text"))
-    rows = docs.select(F.struct(*docs.columns).alias("_doc"), row_hash.alias("_row_hash"))
-    chosen = rows.join(kept, F.col("_row_hash") == F.col("_kept_hash"), "left_semi")
-    return chosen.dropDuplicates(["_row_hash"]).select("_doc.*")
+    rows = docs.select(F.struct(*docs.columns).alias("_doc"), F.col("doc_id").alias("_id"), row_hash.alias("_row_hash"))
+    # The id as well as the hash: among billions of documents two may share a hash.
+    same = (F.col("_row_hash") == F.col("_kept_hash")) & F.col("_id").eqNullSafe(F.col("_kept_id"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["_row_hash", "_id"]).select("_doc.*")
