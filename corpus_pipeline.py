@@ -4,6 +4,8 @@
 document of each near-duplicate group stays, credentials are masked, sources are
 mixed to their target weights, and the texts are encoded. Each stage is written as
 Parquet and read again by the next, so a lost executor costs one stage at most.
+
+Missing and empty texts fail the quality rules; a table without rows gives none.
 """
 
 from __future__ import annotations
@@ -31,9 +33,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials and the parts that complete them."""
-    masked = secrets.mask_spans(F.col("text"), F.col("spans"))
-    found = secrets.find_credentials(docs).withColumn("text", masked)
-    n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    masked = secrets.mask_spans(F.col("text"), F.col("_found"))
+    found = secrets.find_credentials(docs, out="_found").withColumn("text", masked)
+    n_chars = F.when(F.size("_found") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return found.withColumn("n_chars", n_chars).select(docs.columns)
 
 
@@ -56,12 +58,23 @@ STAGES = [
 ]
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete the output of a stage, wherever Spark keeps it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
+    """Apply all stages to the documents of a folder.
+
+    The output of a stage is deleted once the next one is written; the last stays.
+    """
     folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_corpus(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number:
+            delete_folder(spark, f"{folder}/{number - 1}")
     return docs

@@ -21,7 +21,8 @@ def build_session(
     broadcasts when a side proves small at run time. Streaming state (the
     order ids a deduplicating stream remembers for the watermark delay, the
     open windows) lives in RocksDB, off the executor heap and spilled to local
-    disk, so it can outgrow executor memory.
+    disk, so it can outgrow executor memory. Checkpointed intermediates are deleted
+    once nothing refers to them.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,6 +33,7 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     }
     if shuffle_partitions:
