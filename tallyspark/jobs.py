@@ -8,6 +8,8 @@ table location.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.plans import (
@@ -18,7 +20,9 @@ from tallyspark.plans import (
     extracts,
     forecasting,
     growth,
+    history,
     ingest,
+    lots,
     margins,
     products,
     purchasing,
@@ -28,6 +32,7 @@ from tallyspark.plans import (
     targets,
 )
 from tallyspark.sources.tables import Tables, table_path
+from tallyspark.streaming import read_unpaid_alerts, start_unpaid_orders_stream
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
@@ -444,6 +449,34 @@ def return_rate_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
     return settlements.return_rate_by_product(t.order_header, t.order_detail, t.order_settlement, t.cost_history)
 
 
+def payment_time_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return settlements.payment_time_curve(t.order_header, t.order_settlement)
+
+
+def double_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return settlements.double_payments(t.order_header, t.order_settlement)
+
+
+def unpaid_order_alerts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Consumes both tables as streams; a given ``out_dir`` goes on where its last run stopped."""
+    out = out_dir or f"{output_dir(spark, 'unpaid_order_alerts')}/{uuid.uuid4().hex}"
+    start_unpaid_orders_stream(
+        spark, table_path(base_dir, "order_header"), table_path(base_dir, "order_settlement"), f"{out}/orders", f"{out}/progress"
+    ).awaitTermination()
+    return read_unpaid_alerts(spark, f"{out}/orders")
+
+
+def fifo_cost_of_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return lots.fifo_cost_of_sales(t.purchase_order, t.order_header, t.order_detail)
+
+
+def order_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.order_history(Tables(spark, base_dir).order_header)
+
+
 def purchase_spend_by_vendor(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return purchasing.purchase_spend_by_vendor(t.purchase_order, t.vendor)

@@ -6,7 +6,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import as_double, days_between, month_label, net_amount, percent
@@ -233,3 +235,85 @@ def return_rate_by_product(
         "order_month", "product_id", "units_sold", "units_returned",
         percent("units_returned", "units_sold").alias("return_rate_pct"), "net_revenue", "net_cogs",
     ).orderBy("order_month", "product_id")
+
+
+def payment_time_curve(order_header: DataFrame, order_settlement: DataFrame) -> DataFrame:
+    """Share of orders paid in full by age in days, for online and store orders.
+
+    Orders still open when the payments end count as long as they were observed
+    (the Kaplan-Meier estimate), so recent orders don't lower the share. An order is paid
+    once its payments, less refunds, reach its total; later refunds change nothing.
+    """
+    last_day = order_settlement.where(F.col("amount").isNotNull()).agg(F.to_date(F.max("settled_ts"))).scalar()
+    orders = (
+        _billed_orders(order_header)
+        .where(F.col("total_due") > 0)
+        .select("order_id", "online_order", "order_ts", "total_due")
+        .withColumn("_observed", F.datediff(last_day, F.to_date("order_ts")))
+        .where(F.col("_observed") >= 0)
+    )
+    so_far = Window.partitionBy("order_id").orderBy("settled_ts")  # payments of one moment count together
+    rows = orders.join(payments_by_order(order_settlement), "order_id", "left").withColumn("_paid", F.sum("amount").over(so_far))
+    paid_at = F.min(F.when(F.col("_paid") >= F.col("total_due"), F.greatest(days_between("settled_ts", "order_ts"), F.lit(0))))
+    per_order = rows.groupBy("order_id").agg(
+        F.first("online_order").alias("online_order"), F.first("_observed").alias("_observed"), paid_at.alias("_paid_at")
+    )
+    ages = per_order.groupBy("online_order", F.coalesce("_paid_at", "_observed").alias("age_days")).agg(
+        F.count("_paid_at").alias("paid"), F.count(F.lit(1)).alias("_orders")
+    )
+    by_age = Window.partitionBy("online_order").orderBy("age_days")
+    as_old = by_age.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return (
+        ages.withColumn("at_risk", F.sum("_orders").over(as_old))
+        .withColumn("paid_share", 1 - F.product(1 - F.col("paid") / F.col("at_risk")).over(by_age))
+        .where(F.col("paid") > 0)
+        .select("online_order", "age_days", "at_risk", "paid", "paid_share")
+        .orderBy("online_order", "age_days")
+    )
+
+
+def double_payments(order_header: DataFrame, order_settlement: DataFrame, days: int = 30, tolerance_pct: int = 1) -> DataFrame:
+    """Pairs of payments that a customer probably made twice.
+
+    One of the two must be spare: without it, its order is still paid in full. Amounts
+    may differ by ``tolerance_pct`` of the larger one and times by ``days``. Spare
+    payments are few; each looks for its partners in the cells around its own in a grid
+    of time and amount, so a customer with many payments is spread over many cells.
+    """
+    parts = F.col("subtotal") + F.col("tax_amt") + F.col("freight")
+    billed = F.when(F.col("status") == 6, 0).otherwise(F.coalesce("total_due", parts)).cast(MONEY)
+    orders = latest_orders(order_header).select("order_id", "customer_id", billed.alias("_billed"))
+    total = F.sum("amount").over(Window.partitionBy("order_id"))
+    ratio_step = -math.log(1 - (tolerance_pct + 0.01) / 100)
+    payments = (
+        orders.join(payments_by_order(order_settlement), "order_id")
+        .withColumn("spare", total - F.col("amount") >= F.col("_billed"))
+        .where(F.col("amount") > 0)
+        .select(
+            "settlement_id", "customer_id", "settled_ts", "amount", "spare",
+            F.floor(F.datediff(F.to_date("settled_ts"), F.lit("1970-01-01")) / days).alias("span"),
+            F.floor(F.ln(F.col("amount").cast("double")) / ratio_step).alias("level"),
+        )
+    )
+    near = [F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)).alias(c) for c in ("span", "level")]
+    kept = ["settlement_id", "customer_id", "settled_ts", "amount"]
+    spare = payments.where("spare").select(*kept, near[0], "level").select(*kept, "span", near[1]).alias("a")
+    other = payments.alias("b")
+    gap = F.expr(f"interval {24 * days} hours")
+    first = F.struct("a.settled_ts", "a.settlement_id") < F.struct("b.settled_ts", "b.settlement_id")
+    pairs = spare.join(
+        other,
+        (F.col("a.customer_id") == F.col("b.customer_id")) & (F.col("a.span") == F.col("b.span")) & (F.col("a.level") == F.col("b.level"))
+        & (F.col("a.settlement_id") != F.col("b.settlement_id"))
+        & (F.col("a.settled_ts") <= F.col("b.settled_ts") + gap) & (F.col("b.settled_ts") <= F.col("a.settled_ts") + gap)
+        & (F.abs(F.col("a.amount") - F.col("b.amount")) * 100 <= F.greatest("a.amount", "b.amount") * tolerance_pct)
+        & (first | ~F.col("b.spare")),  # two spare payments find each other twice
+    )
+
+    def one_of(column: str, earlier: bool) -> Column:
+        return F.when(first == F.lit(earlier), F.col(f"a.{column}")).otherwise(F.col(f"b.{column}"))
+
+    return pairs.select(
+        one_of("settlement_id", True).alias("settlement_id"), one_of("settlement_id", False).alias("repeat_settlement_id"),
+        F.col("a.customer_id"), one_of("amount", True).alias("amount"), one_of("amount", False).alias("repeat_amount"),
+    )

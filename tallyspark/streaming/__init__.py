@@ -1,5 +1,6 @@
-"""Streaming jobs over the order header feed."""
+"""Streaming jobs over the feeds of order headers and payments."""
 
+from tallyspark.streaming.alerts import read_unpaid_alerts, start_unpaid_orders_stream
 from tallyspark.streaming.orders import (
     header_stream,
     read_monthly_revenue,
@@ -10,6 +11,8 @@ from tallyspark.streaming.orders import (
 __all__ = [
     "header_stream",
     "read_monthly_revenue",
+    "read_unpaid_alerts",
     "start_channel_windows_stream",
     "start_current_orders_stream",
+    "start_unpaid_orders_stream",
 ]
