@@ -29,6 +29,7 @@ SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\v\f\r"
 
 LEAST_ROWS = 100  # of a group that is estimated by itself
+LEAST_FALL = 0.01  # of the logarithm of a determinant, for another step
 CORE_SHARE = 0.75  # of a group's rows that the estimate rests on
 TAIL = 1e-7  # share of normally distributed documents that would be rejected
 
@@ -144,8 +145,8 @@ def fit_groups(rows: DataFrame) -> DataFrame:
     """Minimum covariance determinant per ``group`` over the columns ``STATS``.
 
     Concentration steps for all groups at once: keep the rows nearest to the
-    centre, estimate anew from sums over them, and repeat while the determinants
-    fall. Only sums and quantile sketches are shuffled, so a group may hold any
+    centre, estimate anew from sums over them, and repeat. A group is left alone once
+    its own determinant hardly falls, so other groups don't change its result. Only sums and quantile sketches are shuffled, so a group may hold any
     share of the rows. Starts from medians and the allowed spread, which outliers
     don't move. Returns ``group, fit``.
     """
@@ -154,13 +155,12 @@ def fit_groups(rows: DataFrame) -> DataFrame:
     scale = CORE_SHARE / _chi2_cdf(core, p + 2)
     start = F.array(*[F.lit(1 / s**2 if i == j else 0.0) for i, s in enumerate(ALLOWED_SPREAD.values()) for j in range(p)])
     fits = rows.groupBy("group").agg(F.array(*[F.percentile_approx(s, 0.5) for s in STATS]).alias("centre"))
-    fits = fits.select("group", "centre", start.alias("inverse"), F.lit(0.0).alias("log_det"))
-    total, falling = math.inf, True
-    while falling:
-        fits = cut_lineage(fits)
-        near = join_per_group(rows, fits.select("group", F.struct("centre", "inverse").alias("fit")), ["group"]).select(
-            "group", *STATS, squared_distance().alias("d2")
-        )
+    fits = cut_lineage(fits.select("group", "centre", start.alias("inverse"), F.lit(math.inf).alias("log_det")))
+    found = fits.where("false")
+    while not fits.isEmpty():
+        near = join_per_group(rows, fits.select("group", F.struct("centre", "inverse").alias("fit")), ["group"]).where(
+            F.col("fit").isNotNull()
+        ).select("group", *STATS, squared_distance().alias("d2"))
         reach = near.groupBy("group").agg(F.percentile_approx("d2", CORE_SHARE, 10_000).alias("reach"))
         kept = join_per_group(near, reach, ["group"]).where(F.col("d2") <= F.col("reach"))
         moments = kept.groupBy("group").agg(
@@ -168,12 +168,12 @@ def fit_groups(rows: DataFrame) -> DataFrame:
             F.array(*[F.sum(s) for s in STATS]).alias("sums"),
             F.array(*[F.sum(F.col(a) * F.col(b)) for a in STATS for b in STATS]).alias("products"),
         )
-        better = cut_lineage(_invert(moments, scale))
-        now, groups = better.agg(F.sum("log_det"), F.count(F.lit(1))).first()
-        falling = bool(groups) and now < total - 0.01 * groups
-        if falling:
-            fits, total = better, now
-    return fits.select("group", F.struct("centre", "inverse").alias("fit"))
+        better = _invert(moments, scale).select("group", F.struct("centre", "inverse", "log_det").alias("better"))
+        compared = cut_lineage(fits.join(better, "group"))
+        falling = F.col("better.log_det") < F.col("log_det") - LEAST_FALL
+        found = found.unionByName(compared.where(~falling).drop("better"))
+        fits = compared.where(falling).select("group", "better.*")
+    return found.select("group", F.struct("centre", "inverse").alias("fit"))
 
 
 def fit_quality(counted: DataFrame) -> DataFrame:
@@ -200,7 +200,9 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     """Counts and verdict for each row of ``doc_id, lang, source, text``.
 
     Missing and empty texts have no words and fail the plain rules. Missing
-    languages and sources are groups of their own.
+    languages and sources are groups of their own. A group with fewer than
+    ``LEAST_ROWS`` sound documents says too little about what is usual, so it is
+    judged by all small sources of its language, or by all small groups together.
     """
     counted = cut_lineage(with_counts(docs.select("doc_id", "lang", "source", "text")).drop("text"))
     return judge(counted, fit_quality(counted))

@@ -12,6 +12,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urljoin
 
@@ -19,10 +20,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyspark.llm.common import send_small_batches
 from tallyspark.llm.htmltext import page_lines
 
 RECORD = "warc_type string, record_id string, refers_to string, headers array<struct<name:string,value:string>>, block string"
 KEPT_HEADERS = ("WARC-Target-URI", "WARC-Date", "WARC-Payload-Digest", "WARC-IP-Address", "WARC-Warcinfo-ID")
+PIECE = 1 << 16
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.I | re.S)
 _LINK = re.compile(r"""<a\s[^>]*?href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
@@ -31,11 +34,55 @@ def block_digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a chunked body, up to where it breaks off; other bodies as they are."""
+    parts, at = [], 0
+    while line := re.compile(rb"\s*([0-9A-Fa-f]+)[^\r\n]*\r?\n").match(body, at):
+        size, start = int(line[1], 16), line.end()
+        if not size:
+            break
+        parts.append(body[start : start + size])
+        at = start + size
+    return b"".join(parts) if at or line else body
+
+
+def _unpacked(body: bytes, window: int) -> bytes:
+    """Decompress all members of a body; of a broken one what comes before the damage."""
+    parts = []
+    while body:
+        member = zlib.decompressobj(window)
+        try:
+            for start in range(0, len(body), PIECE):
+                parts.append(member.decompress(body[start : start + PIECE]))
+        except zlib.error:
+            break
+        body = member.unused_data + body[start + PIECE :] if member.eof else b""
+    return b"".join(parts)
+
+
+def decoded_body(headers: list[tuple[str, str]], body: bytes) -> bytes:
+    """The body without the encodings its headers name.
+
+    Crawlers may store a decoded body under its former headers, so a body that doesn't
+    look encoded stays as it is; so does one in an encoding other than gzip and deflate.
+    """
+    named = {n.lower(): v.lower() for n, v in headers}
+    if "chunked" in named.get("transfer-encoding", ""):
+        body = _joined_chunks(body)
+    for encoding in reversed(re.findall(r"[\w-]+", named.get("content-encoding", ""))):
+        if encoding in ("gzip", "x-gzip") and body[:2] == b"\x1f\x8b":
+            body = _unpacked(body, 16 + zlib.MAX_WBITS)
+        elif encoding == "deflate":
+            body = _unpacked(body, zlib.MAX_WBITS) or _unpacked(body, -zlib.MAX_WBITS) or body
+    return body
+
+
 def parse_response(block: bytes) -> tuple[str, list[tuple[str, str]], str]:
     """Status line, headers and decoded body of an HTTP response."""
     head, _, body = block.partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
     headers = [(n.strip(), v.strip()) for n, _, v in (line.partition(":") for line in lines) if n.strip()]
+    body = decoded_body(headers, body)
     kind = next((v for n, v in headers if n.lower() == "content-type"), "")
     charset = re.search(r"charset\s*=\s*\"?([\w.:-]+)", kind, re.I)
     try:
@@ -80,10 +127,12 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
     ``headers`` maps the response record's header names to values and ``block``
     holds the HTTP response as binary. Missing headers are left out and a missing
-    block counts as empty; repeated responses give repeated records. Returns the
+    block counts as empty; chunked and compressed bodies are decoded; repeated responses give repeated records. Returns the
     columns of ``RECORD``.
     """
 
+    send_small_batches()
+
     @F.pandas_udf(f"array<struct<{', '.join(f.replace(' ', ':', 1) for f in RECORD.split(', '))}>>")
     def build(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         names = [f.split()[0] for f in RECORD.split(", ")]
