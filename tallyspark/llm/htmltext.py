@@ -48,6 +48,9 @@ MAIN, OTHER, BESIDE = "main", "other", "beside"
 WRAPPED = "wrapped"  # an article inside something marked as beside it: the main one if the page has no other
 # An article in one of these is a comment or a teaser.
 NO_WRAPPERS = {"article", "main", "nav", "aside", "footer", "dialog", "menu"}
+# A neighbour is a copy of the page if it shares so many times the text that the other one
+# does, or so large a part of all text outside a declared article.
+COPY_FACTOR, COPY_SHARE = 2, 0.9
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -93,6 +96,8 @@ class _Lines(HTMLParser):
         elif role is not None and role != BESIDE:
             if tag in UNSEEN:
                 role = None
+            elif tag == "article" and role != OTHER and not ASIDE_NAMES.isdisjoint((dict(attrs).get("class") or "").lower().replace("_", "-").split()):
+                role = BESIDE  # a comment or teaser inside the article
             elif tag in ("article", "main"):
                 role = WRAPPED if role == WRAPPED else MAIN
             elif tag in ASIDE or (tag == "header" and role == OTHER):
@@ -180,17 +185,26 @@ def main_text(page: tuple[list[str], list[str], list[int]], neighbours: list[lis
     """Join the lines that belong to the article.
 
     ``page`` has the roles, texts and marks of its lines; ``neighbours`` the marks
-    of the nearest page, if there is one. A neighbour that repeats all the text
-    outside declared parts is a copy of the page and says nothing about it.
+    of up to two pages beside it, the nearest first. Lines shared with the nearest go,
+    unless it is a copy: a copy shares the story too, and so far more text than the
+    other neighbour does, or nearly all of it if there is no other.
+
+    A declared article is taken whole, also lines that a neighbour repeats, since pages quote each other.
+    If more text is left outside it, it is only a teaser and the story is what is left.
     """
     roles, texts, marks = page
-    if MAIN in roles:
-        return "\n".join(t for r, t in zip(roles, texts, strict=True) if r == MAIN)
-    kept = [i for i, r in enumerate(roles) if r == OTHER]
-    for other in neighbours:
-        shared = shared_lines(marks, other)
-        if not shared.issuperset(kept):
-            kept = [i for i in kept if i not in shared]
+    lengths = {i: len(t) for i, (r, t) in enumerate(zip(roles, texts, strict=True)) if r == OTHER}
+    common = [lengths.keys() & shared_lines(marks, other) for other in neighbours]
+    weights = [sum(map(lengths.get, places)) for places in common]
+    if len(common) == 2 and weights[0] > COPY_FACTOR * weights[1]:
+        del common[0], weights[0]
+    elif len(common) == 2 and weights[0] < COPY_SHARE * sum(lengths.values()):
+        del common[1], weights[1]
+    shared = next((places for places, w in zip(common, weights, strict=True) if w < COPY_SHARE * sum(lengths.values())), set())
+    kept = sorted(lengths.keys() - shared)
+    declared = [i for i, r in enumerate(roles) if r == MAIN]
+    if sum(len(texts[i]) for i in declared) >= sum(map(lengths.get, kept)):
+        kept = declared
     return "\n".join(texts[i] for i in kept)
 
 
@@ -198,7 +212,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` for every row of ``page_id, url, html``.
 
     The nearest page is the predecessor or successor by host and path that has
-    the longer start of the path in common, the predecessor on a tie. A page
+    the longer start of the path in common, the predecessor on a tie; the other one
+    takes its place if it turns out to be a copy. A page
     without html has an empty text and is no neighbour, a page alone on its host (or without a url)
     is judged by its markup alone, and repeated rows stay separate.
     """
@@ -224,7 +239,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 page["roles"], page["texts"], page["marks"], path, before["path"], before["marks"], after["path"], after["marks"], strict=True
             ):
                 near = [(_common_start(own, p), m) for p, m in ((b_path, b_marks), (a_path, a_marks)) if p is not None and m is not None and len(m)]
-                nearest = [list(max(near, key=lambda x: x[0])[1])] if near else []
+                nearest = [list(m) for _, m in sorted(near, key=lambda x: -x[0])]
                 texts.append(main_text((list(roles), list(lines), list(marks)), nearest))
             yield pd.Series(texts, dtype=object)
 

@@ -44,6 +44,30 @@ def test_names_are_matched_whole_and_articles_outlast_their_wrappers():
     assert main("<article>Body<div id='comments'><article>First!</article></div></article>") == ["Body"]
 
 
+def test_nested_articles_are_judged_by_their_class():
+    for html in (
+        "<article>Body<article class='comment'>First!</article></article>",
+        "<main><p>Body</p><article class='card related'>Teaser</article></main>",
+    ):
+        assert [text for role, text in page_lines(html) if role == "main"] == ["Body"]
+
+
+def test_copies_and_teasers_don_t_hide_the_story(spark):
+    """Made-up pages: a story and its print version, and a story beside a teaser that is marked as an article."""
+    def page(n: int, path: str, *lines: str) -> tuple:
+        return n, f"http://a.example/{path}", "".join(f"<div>{line}</div>" for line in ("Home", "All topics", *lines, "All rights reserved"))
+
+    story = [f"The river rose on day {n} of the flood." for n in range(8)]
+    other = [f"A town built bridge number {n}." for n in range(8)]
+    rows = [
+        page(1, "flood", *story, "Read more"), page(2, "flood?print=1", *story, "Printed today"), page(3, "town", *other),
+        page(4, "zebra", *[f"Zebras sleep {n} hours." for n in range(5)], "<article>See the town</article>"),
+    ]
+    got = {r.page_id: r.text.split("\n") for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[1] == [*story, "Read more"] and got[2] == [*story, "Printed today"] and got[3] == other
+    assert got[4] == [f"Zebras sleep {n} hours." for n in range(5)]
+
+
 def test_neighbours_tell_what_a_site_repeats(spark):
     def page(n: int, host: str, text: str) -> tuple:
         return n, f"http://{host}/x/{n}", f"<div>Home</div><div>Welcome</div><div>{text}</div><div>All rights</div>"
