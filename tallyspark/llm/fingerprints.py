@@ -24,7 +24,7 @@ from tallyspark.llm.adjacency import with_tiles
 from tallyspark.llm.common import whole_text
 
 SLOTS = 128  # a similarity of 0.8 is estimated with a standard error of 0.035
-SLOTS_AT_ONCE = 64  # Spark compiles aggregates of up to a hundred columns
+SLOTS_AT_ONCE = 32  # Spark compiles aggregates of up to a hundred columns; few keep its plans small
 PARTITIONS_PER_SHUFFLE = 4  # the words of a task's texts should fit in its memory
 SAMPLE_TEXTS = 5_000  # where common words are looked for; they change the speed, not the result
 COMMON_WORDS = 8_192
@@ -128,7 +128,7 @@ def edited_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     rows = docs.select(F.col(key).alias("_id"), whole_text(text).alias("_text"))
     in_tile = Window.partitionBy("_tile").orderBy("_edge", "_id", "_text")
     partitions = PARTITIONS_PER_SHUFFLE * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiled = with_tiles(rows, ["_id"]).where(F.col("_edge") >= 0).repartition(partitions, "_tile")
+    tiled = with_tiles(rows, ["_id"], partitions).where(F.col("_edge") >= 0).repartition(partitions, "_tile")
     ordered = tiled.select(
         "_tile", "_edge", "_id", "_text",
         F.row_number().over(in_tile).alias("_place"),
