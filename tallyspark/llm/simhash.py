@@ -212,5 +212,7 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Da
     row_hash = F.xxhash64("doc_id", whole_text("text"))
     rows = docs.select(F.struct(*docs.columns).alias("_doc"), F.col("doc_id").alias("_id"), row_hash.alias("_row_hash"))
     # The id as well as the hash: among billions of documents two may share a hash.
-    same = (F.col("_row_hash") == F.col("_kept_hash")) & F.col("_id").eqNullSafe(F.col("_kept_id"))
+    # Compared this way, the ids are no join key, and removing repeats needs no second shuffle.
+    same_id = F.coalesce(F.col("_id") == F.col("_kept_id"), F.col("_id").isNull() & F.col("_kept_id").isNull())
+    same = (F.col("_row_hash") == F.col("_kept_hash")) & same_id
     return rows.join(kept, same, "left_semi").dropDuplicates(["_row_hash", "_id"]).select("_doc.*")
