@@ -26,13 +26,20 @@ from tallyspark.plans import (
     margins,
     products,
     purchasing,
+    reach,
     receivables,
     revenue,
     settlements,
     targets,
+    visits,
 )
 from tallyspark.sources.tables import Tables, table_path
-from tallyspark.streaming import read_unpaid_alerts, start_unpaid_orders_stream
+from tallyspark.streaming import (
+    read_monthly_sales,
+    read_unpaid_alerts,
+    start_monthly_sales_stream,
+    start_unpaid_orders_stream,
+)
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
@@ -487,6 +494,43 @@ def purchase_price_variance(spark: SparkSession, base_dir: str) -> DataFrame:
     return purchasing.purchase_price_variance(t.purchase_order, t.cost_history)
 
 
+def product_cost_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return purchasing.product_cost_drift(t.purchase_order, t.cost_history)
+
+
+def return_reasons_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return settlements.return_reasons_by_category(t.order_settlement, t.order_detail, t.order_header, t.product, t.product_subcategory)
+
+
+# Customers over time
+
+
+def incremental_monthly_sales(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Consumes the headers as a stream; a given ``out_dir`` goes on where its last run stopped."""
+    out = out_dir or f"{output_dir(spark, 'incremental_monthly_sales')}/{uuid.uuid4().hex}"
+    start_monthly_sales_stream(spark, table_path(base_dir, "order_header"), f"{out}/changes", f"{out}/progress").awaitTermination()
+    return read_monthly_sales(spark, f"{out}/changes")
+
+
+def distinct_customers_rollup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the customer sets of each month and territory to ``out_dir`` and counts from them."""
+    out = out_dir or output_dir(spark, "distinct_customers_rollup")
+    t = Tables(spark, base_dir)
+    reach.write_customer_sets(t.order_header, f"{out}/customer_sets")
+    return reach.distinct_customers_rollup(reach.read_customer_sets(spark, f"{out}/customer_sets"), t.territory)
+
+
+def purchase_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return baskets.purchase_sequences(t.order_header, t.order_detail)
+
+
+def visit_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return visits.visit_sessions(Tables(spark, base_dir).events)
+
+
 # Targets and comparisons
 
 

@@ -5,7 +5,7 @@ A basket is the set of distinct products on an existing order's lines.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,6 +88,32 @@ def frequent_product_sets(
     ).orderBy("size", "items")
 
 
+def purchase_sequences(order_header: DataFrame, order_detail: DataFrame, min_support: float = 0.05) -> DataFrame:
+    """Sequences of products that at least ``min_support`` of the customers bought one after another.
+
+    Each product comes from a later order than the one before; other purchases may lie
+    between. Mining uses Spark's parallel PrefixSpan over each customer's orders in time.
+    """
+    bought = order_lines(order_header, order_detail, ["customer_id", "order_ts"], ["product_id"])
+    sequences = cut_lineage(
+        bought.groupBy("customer_id", "order_ts")
+        .agg(F.collect_set("product_id").alias("items"))
+        .groupBy("customer_id")
+        .agg(F.transform(F.sort_array(F.collect_list(F.struct("order_ts", "items"))), lambda order: order["items"]).alias("sequence"))
+    )
+    n = sequences.count()
+    if n == 0:
+        return sequences.sparkSession.createDataFrame([], "items array<bigint>, length int, customers bigint, support double")
+    span = PrefixSpan(minSupport=(_ceil_fraction(min_support, n) - 0.5) / n, maxPatternLength=2**31 - 1)
+    found = span.findFrequentSequentialPatterns(sequences)
+    # Products of one order also form patterns; those with a product per order are wanted.
+    one_each = F.forall("sequence", lambda order: F.size(order) == 1) & (F.size("sequence") > 1)
+    return found.where(one_each).select(
+        F.flatten("sequence").alias("items"), F.size("sequence").alias("length"), F.col("freq").alias("customers"),
+        (F.col("freq") / F.lit(float(n))).alias("support"),
+    )
+
+
 def _ceil_fraction(fraction: float, n: int) -> int:
     """ceil(fraction x n) computed on the decimal text of ``fraction``."""
     from fractions import Fraction

@@ -78,3 +78,28 @@ def purchase_price_variance(purchase_order: DataFrame, cost_history: DataFrame)
         "order_month", "product_id", "received_qty", "actual_cost", "standard_cost",
         (F.col("actual_cost") - F.col("standard_cost")).cast("decimal(19,4)").alias("variance"), "uncosted_lines",
     ).orderBy("order_month", "product_id")
+
+
+def product_cost_drift(purchase_order: DataFrame, cost_history: DataFrame) -> DataFrame:
+    """How far purchase prices have moved from each product's standard cost since it was set.
+
+    The cost is the latest one started by the time of the newest purchase. Products
+    without a purchase since then have no prices.
+    """
+    lines = _purchase_lines(purchase_order).select("purchase_detail_id", "product_id", "order_ts", "order_qty", "unit_price")
+    newest = purchase_order.where(F.col("status") != REJECTED).agg(F.max("order_ts")).scalar()
+    costs = (
+        cost_history.where(F.col("start_ts") <= newest)
+        .groupBy("product_id")
+        .agg(F.max_by("standard_cost", "start_ts").alias("standard_cost"), F.max("start_ts").alias("cost_start_ts"))
+    )
+    since = lines.join(costs.select("product_id", "cost_start_ts"), "product_id").where(F.col("order_ts") >= F.col("cost_start_ts"))
+    prices = since.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        ratio(F.sum(line_amount()), F.sum("order_qty")).alias("avg_price"),
+        F.max_by("unit_price", F.struct("order_ts", "purchase_detail_id")).alias("last_price"),
+    )
+    return costs.join(prices, "product_id", "left").select(
+        "product_id", "standard_cost", "cost_start_ts", F.coalesce("_lines", F.lit(0)).alias("purchase_lines"), "avg_price",
+        percent(F.col("avg_price") - as_double("standard_cost"), "standard_cost").alias("drift_pct"), "last_price",
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions import as_double, days_between, month_label, net_amount, percent
 from tallyspark.operators.cleaning import latest_orders, not_cancelled, unique_lines
 from tallyspark.operators.joins import asof_join
+from tallyspark.plans.common import with_category
 
 MONEY = "decimal(19,4)"
 
@@ -237,6 +238,32 @@ def return_rate_by_product(
     ).orderBy("order_month", "product_id")
 
 
+def return_reasons_by_category(
+    order_settlement: DataFrame, order_detail: DataFrame, order_header: DataFrame, product: DataFrame, product_subcategory: DataFrame
+) -> DataFrame:
+    """Returned units and the revenue lost with them, per product category and reason.
+
+    Returns are few, so they are summed per line before they meet the lines, and the
+    lines they belong to before they meet the orders.
+    """
+    returns = (
+        order_settlement.where(F.col("return_qty").isNotNull())
+        .dropDuplicates(["settlement_id"])
+        .groupBy("detail_id", "reason")
+        .agg(F.sum("return_qty").alias("_returned"))
+    )
+    lines = unique_lines(order_detail, by_order=False).select("detail_id", "order_id", "product_id", "unit_price", "unit_price_discount")
+    per_product = (
+        returns.join(lines, "detail_id")
+        .join(order_header.select("order_id"), "order_id", "left_semi")
+        .groupBy("product_id", "reason")
+        .agg(F.sum("_returned").alias("_returned"), F.sum(net_amount("_returned")).alias("_lost"))
+    )
+    return with_category(per_product, product, product_subcategory).groupBy("category_name", "reason").agg(
+        F.sum("_returned").alias("returned_units"), as_double(F.sum("_lost")).alias("lost_revenue")
+    )
+
+
 def payment_time_curve(order_header: DataFrame, order_settlement: DataFrame) -> DataFrame:
     """Share of orders paid in full by age in days, for online and store orders.
 

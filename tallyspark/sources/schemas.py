@@ -216,6 +216,15 @@ PURCHASE_ORDER = _struct(
     ("modified_ts", TS),
 )
 
+EVENTS = _struct(
+    ("event_id", LONG),
+    ("ts", TS),
+    ("user_id", LONG),
+    ("event_type", STR),
+    ("value", T.DoubleType()),
+    ("props", STR),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "order_header": ORDER_HEADER,
     "order_detail": ORDER_DETAIL,
@@ -233,4 +242,5 @@ SCHEMAS: dict[str, T.StructType] = {
     "currency_rate": CURRENCY_RATE,
     "order_settlement": ORDER_SETTLEMENT,
     "purchase_order": PURCHASE_ORDER,
+    "events": EVENTS,
 }

@@ -7,12 +7,15 @@ from tallyspark.streaming.orders import (
     start_channel_windows_stream,
     start_current_orders_stream,
 )
+from tallyspark.streaming.sales import read_monthly_sales, start_monthly_sales_stream
 
 __all__ = [
     "header_stream",
     "read_monthly_revenue",
+    "read_monthly_sales",
     "read_unpaid_alerts",
     "start_channel_windows_stream",
     "start_current_orders_stream",
+    "start_monthly_sales_stream",
     "start_unpaid_orders_stream",
 ]

@@ -23,7 +23,7 @@ STATE = (
 )
 
 
-def _feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """The files of a table as a stream; the braces let the path name a single file as well."""
     folder, _, name = path.rstrip("/").rpartition("/")
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{{{name}}}")
@@ -40,10 +40,10 @@ def start_unpaid_orders_stream(
     """
     parts = F.col("subtotal") + F.col("tax_amt") + F.col("freight")
     owed = F.coalesce("total_due", parts).cast("decimal(19,4)").alias("owed")
-    orders = _feed(spark, orders_path, ORDER_HEADER, files_per_batch).select(
+    orders = read_feed(spark, orders_path, ORDER_HEADER, files_per_batch).select(
         "order_id", "revision_number", F.struct("customer_id", "order_ts", "status", owed).alias("revision")
     )
-    payments = _feed(spark, payments_path, ORDER_SETTLEMENT, files_per_batch).where(F.col("amount") > 0).select("order_id", "settled_ts")
+    payments = read_feed(spark, payments_path, ORDER_SETTLEMENT, files_per_batch).where(F.col("amount") > 0).select("order_id", "settled_ts")
     by_order = orders.unionByName(payments, allowMissingColumns=True).groupBy("order_id").agg(
         F.max_by("revision", "revision_number").alias("revision"),
         F.min("settled_ts").alias("first_paid"),

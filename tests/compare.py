@@ -25,6 +25,7 @@ TABLES = (
     "currency_rate",
     "order_settlement",
     "purchase_order",
+    "events",
 )
 
 
