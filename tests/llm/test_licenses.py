@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import random
 import re
+from collections import defaultdict
 
 from llm_support import make_docs
 
-from tallyspark.llm.licenses import PHRASES, scan_licenses
+from tallyspark.llm.licenses import LEAST_SHARE, NOTICES, PHRASES, rare_words, scan_licenses
 
 
 def expected(text: str | None) -> tuple:
@@ -47,6 +49,11 @@ def test_notices_in_other_words(spark):
         "Photos: CC BY-SA 3.0": "cc-by-sa-3.0",
         "This code is covered by the Mozilla Public License, version 2.0.": "mpl-2.0",
         "The general public needs no license, version 3 or not": None,
+        "Server: Apache 2.0.63 (Unix)": None,
+        "// SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "This module is licensed under Apache 2.0.": "apache-2.0",
+        "Der Vertrag kommt mit einer License zustande": None,
     }
     got = {r.doc_id: r.notice_labels for r in scan_licenses(make_docs(spark, list(wanted)), ["doc_id"]).collect()}
     assert [got[i] for i in range(len(wanted))] == [[label] if label else [] for label in wanted.values()]
@@ -64,3 +71,39 @@ def test_notices_need_their_rare_words_in_place_and_their_phrases(spark):
     got = {r.doc_id: r for r in scan_licenses(make_docs(spark, texts)).collect()}
     assert [got[i].notice_labels for i in range(len(texts))] == [["mit"], [], [], ["apache-2.0"], ["apache-2.0"], ["mit"]]
     assert got[0].score == 1 and got[1].score == 0 and got[0]["size"] == 7
+
+
+def test_labels_equal_a_plain_search(spark):
+    """Whole, cut, shuffled and reworded notices between other words, looked for at every place."""
+    rng = random.Random(6)
+    texts = []
+    for notice in NOTICES:
+        words = notice.text.split()
+        versions = ["2", "version 3", "v2.0", "4.0", ""]
+        texts += [f"x {notice.text} {rng.choice(versions)} y", " ".join(words[: len(words) * 2 // 3]), f"see version 2 of the {notice.text}, {rng.choice(texts or [''])}"]
+        texts.append(" ".join(rng.sample(words, len(words))))
+        gap = rng.randrange(len(words) + 1)
+        texts.append(" ".join([*words[:gap], "really", *words[gap:]]))
+    postings = defaultdict(list)
+    for word, notice, position, weight in rare_words():
+        postings[word].append((notice, position, weight))
+
+    def plain(text: str) -> tuple[list[str], float]:
+        words = re.findall(r"[a-z0-9]+", text.lower())
+        shares: dict = defaultdict(float)
+        for at, word in enumerate(words):
+            for notice, position, weight in postings[word]:
+                shares[notice, at - position] += weight
+        found = [
+            (label, share) for (notice, _), share in shares.items() if share >= LEAST_SHARE
+            for label, phrase in NOTICES[notice].phrases.items() if re.search(f" {phrase} ", f" {' '.join(words)} ")
+        ]
+        return sorted({label for label, _ in found}), max((share for _, share in found), default=0.0)
+
+    got = {r.doc_id: r for r in scan_licenses(make_docs(spark, texts), ["doc_id"]).collect()}
+    labelled = 0
+    for i, text in enumerate(texts):
+        labels, score = plain(text)
+        assert got[i].notice_labels == labels and abs(got[i].score - score) < 1e-6, text
+        labelled += bool(labels)
+    assert len(texts) // 3 < labelled < len(texts)
