@@ -199,7 +199,7 @@ def scan_licenses(
 
     index_by_notice = _constant(weighted, "array<struct<notice:int,words:array<struct<word:string,weight:double>>>>")
     likely = F.transform(F.filter(index_by_notice, lambda n: weight_found(n) >= least_share - ROUNDING), lambda n: n["notice"])
-    places = F.filter(F.transform(text_words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda p: F.array_contains("_rare", p["word"]))
+    places = F.filter(F.transform(text_words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda p: F.array_contains(rare, p["word"]))
     scanned = (
         docs.select(F.struct(F.col(text).alias("text"), F.struct(*keep).alias("keep")).alias("_doc"))
         .withColumn("_row", F.monotonically_increasing_id())
