@@ -37,10 +37,19 @@ def unique_lines(order_detail: DataFrame, by_order: bool = True) -> DataFrame:
     With ``by_order`` the lines are clustered on ``order_id`` first; the
     de-duplication then runs inside that clustering and the later join to the
     orders reuses it, making one shuffle of the largest table instead of two.
+    Copies are found next to each other in the order the join needs anyway, so
+    a task sorts its lines once, on disk where they outgrow its memory, and
+    keeps no hash tables of them.
     """
-    if by_order:
-        return order_detail.repartition("order_id").dropDuplicates(["order_id", "detail_id"])
-    return order_detail.dropDuplicates(["detail_id"])
+    if not by_order:
+        return order_detail.dropDuplicates(["detail_id"])
+    w = Window.partitionBy("order_id", "detail_id").orderBy("detail_id")
+    return (
+        order_detail.repartition("order_id")
+        .withColumn("_copy", F.row_number().over(w))
+        .where(F.col("_copy") == 1)
+        .drop("_copy")
+    )
 
 
 def lines_of_orders(orders: DataFrame, lines: DataFrame, keep_orders_without_lines: bool) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tallyspark import jobs
@@ -18,6 +20,18 @@ def test_cost_joins_are_keyed_not_nested_loops(spark, data_root, name):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "lines_below_cost",
+    ],
+)
+def test_repeated_lines_are_found_without_hash_tables(spark, data_root, name):
+    plan = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    assert "REPARTITION_BY_COL" in plan and "detail_id" in plan
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*detail_id", plan)
+
+
 @pytest.mark.parametrize(
     "name", ["monthly_revenue", "category_revenue", "monthly_cogs", "customer_type_summary", "dso_by_month", "basket_pair_counts"]
 )
