@@ -26,6 +26,7 @@ def test_cost_joins_are_keyed_not_nested_loops(spark, data_root, name):
         "lines_below_cost",
         "offer_performance",
         "discontinued_product_sales",
+        "price_realization_monthly",
     ],
 )
 def test_repeated_lines_are_found_without_hash_tables(spark, data_root, name):
