@@ -29,6 +29,7 @@ def test_cost_joins_are_keyed_not_nested_loops(spark, data_root, name):
         "price_realization_monthly",
         "revenue_bridge_quarterly",
         "revenue_rollup_cube",
+        "budget_variance",
     ],
 )
 def test_repeated_lines_are_found_without_hash_tables(spark, data_root, name):
