@@ -33,6 +33,7 @@ def test_cost_joins_are_keyed_not_nested_loops(spark, data_root, name):
         "category_growth_yoy",
         "category_year_pivot",
         "gross_margin_monthly",
+        "product_profitability",
     ],
 )
 def test_repeated_lines_are_found_without_hash_tables(spark, data_root, name):
