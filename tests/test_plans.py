@@ -34,6 +34,7 @@ def test_cost_joins_are_keyed_not_nested_loops(spark, data_root, name):
         "category_year_pivot",
         "gross_margin_monthly",
         "product_profitability",
+        "top_products_by_category",
     ],
 )
 def test_repeated_lines_are_found_without_hash_tables(spark, data_root, name):
