@@ -160,18 +160,9 @@ def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" ")))
 
 
-def scan_licenses(
-    docs: DataFrame, keep: list[str] | None = None, text: str = "text", notices: tuple[Notice, ...] = NOTICES,
-    least_share: float = LEAST_SHARE,
-) -> DataFrame:
-    """Licences named or quoted in each row of ``docs``.
-
-    Returns the columns ``keep`` (all by default) and ``n_words``, ``n_phrases``
-    (places of ``PHRASES``), ``first_word`` and ``last_word`` (where the first
-    and last of them start, null without one), ``phrase_labels``,
-    ``notice_labels`` (sorted arrays) and ``score``, the largest share of a
-    reported notice's rare weight found in one copy, 0 without one. Missing and
-    empty texts have no words. Repeated rows stay separate.
+def find_copies(docs: DataFrame, keep: list[str] | None, text: str, notices: tuple[Notice, ...], least_share: float) -> DataFrame:
+    """One row per text: ``_facts`` about its words and phrases, and ``_copies``, the
+    notices whose rare words stand in their places, each with the share of its weight.
 
     Texts without enough of some notice's rare words go no further; only the others
     are shuffled, to bring their postings together by place.
@@ -244,8 +235,27 @@ def scan_licenses(
         .groupBy("_row", "notice", (F.col("at") - F.col("position")).alias("_shift"))
         .agg(F.least(F.round(F.sum("weight"), 9), F.lit(1.0)).alias("share"), F.first("facts", ignorenulls=True).alias("facts"))
     )
-    copy = F.when(F.col("share") >= least_share, F.struct("notice", "share"))
-    copies = support.groupBy("_row").agg(F.first("facts", ignorenulls=True).alias("_facts"), F.collect_set(copy).alias("_copies"))
+    # The entry that carries a text's facts belongs to no notice.
+    copy = F.when(F.col("notice").isNotNull() & (F.col("share") >= least_share), F.struct("notice", "share"))
+    return support.groupBy("_row").agg(F.first("facts", ignorenulls=True).alias("_facts"), F.collect_set(copy).alias("_copies"))
+
+
+def scan_licenses(
+    docs: DataFrame, keep: list[str] | None = None, text: str = "text", notices: tuple[Notice, ...] = NOTICES,
+    least_share: float = LEAST_SHARE,
+) -> DataFrame:
+    """Licences named or quoted in each row of ``docs``.
+
+    Returns the columns ``keep`` (all by default) and ``n_words``, ``n_phrases``
+    (places of ``PHRASES``), ``first_word`` and ``last_word`` (where the first
+    and last of them start, null without one), ``phrase_labels``,
+    ``notice_labels`` (sorted arrays) and ``score``, the largest share of a
+    reported notice's rare weight found in one copy, 0 without one. Missing and
+    empty texts have no words. Repeated rows stay separate.
+
+    A notice's phrases are looked for only in texts that hold a copy of it.
+    """
+    copies = find_copies(docs, keep, text, notices, least_share)
     found = F.col("_copies.notice")
     verified = F.array_compact(F.array(*[
         F.when(F.array_contains(found, i) & F.col("_facts.line").rlike(f"(?i) {phrase} "), F.struct(F.lit(i).alias("notice"), F.lit(label).alias("label")))
@@ -255,7 +265,7 @@ def scan_licenses(
     shares = F.transform(F.filter("_copies", lambda c: F.array_contains(F.col("_verified.notice"), c["notice"])), lambda c: c["share"])
     return copies.withColumn("_verified", F.when(F.size("_copies") > 0, verified).otherwise(none)).select(
         "_facts.keep.*",
-        *[f"_facts.{c}" for c in facts_type.names if c not in ("keep", "line")],
+        *[f"_facts.{c}" for c in copies.schema["_facts"].dataType.names if c not in ("keep", "line")],
         F.array_sort(F.array_distinct(F.col("_verified.label"))).alias("notice_labels"),
         F.coalesce(F.array_max(shares), F.lit(0.0)).alias("score"),
     )

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from llm_support import make_docs
 
-from tallyspark.llm.licenses import LEAST_SHARE, NOTICES, PHRASES, rare_words, scan_licenses
+from tallyspark.llm.licenses import LEAST_SHARE, NOTICES, PHRASES, find_copies, rare_words, scan_licenses
 
 
 def expected(text: str | None) -> tuple:
@@ -73,6 +73,13 @@ def test_notices_need_their_rare_words_in_place_and_their_phrases(spark):
     assert got[0].score == 1 and got[1].score == 0 and got[0]["size"] == 7
 
 
+def test_texts_without_a_notice_hold_no_copies(spark):
+    texts = [None, "", "plain words", "no license needed", "under the MIT License"]
+    rows = find_copies(make_docs(spark, texts), ["doc_id"], "text", NOTICES, LEAST_SHARE).collect()
+    got = {r._facts.keep.doc_id: {NOTICES[c.notice].text for c in r._copies} for r in rows}
+    assert got == {0: set(), 1: set(), 2: set(), 3: set(), 4: {"MIT License", "License: MIT"}}  # "MIT" alone weighs enough
+
+
 def test_labels_equal_a_plain_search(spark):
     """Whole, cut, shuffled and reworded notices between other words, looked for at every place."""
     rng = random.Random(6)
